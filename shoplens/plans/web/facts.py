@@ -103,6 +103,13 @@ def first_id_of(pageviews: DataFrame, url: str) -> Column:
             .agg(F.min(PVID)).scalar())
 
 
+def pct_sql(a: str, b: str) -> str:
+    """The SQL text of ``pct(a, b)``: 100 x a / b rounded half up to 2 decimals, for the
+    reference queries run by other engines."""
+    return (f"CASE WHEN ({b}) = 0 THEN NULL ELSE "
+            f"((20000 * ({a}) + ({b})) // (2 * ({b})))::DOUBLE / 100 END")
+
+
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 

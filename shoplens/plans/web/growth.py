@@ -12,15 +12,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.numbers import pct, ratio
 from shoplens.plans.web.facts import (
     ORDERS, PAGEVIEWS, PVID, SESSIONS, SID, conversion_fact, first_id_of, is_paid_search,
-    load, order_facts, within, year_month,
+    load, order_facts, pct_sql, within, year_month,
 )
 
 
-def _pct_sql(a: str, b: str) -> str:
-    return (f"CASE WHEN ({b}) = 0 THEN NULL ELSE "
-            f"((20000 * ({a}) + ({b})) // (2 * ({b})))::DOUBLE / 100 END")
-
-
 def monthly_conversion(sessions: DataFrame, orders: DataFrame, end: str = "2022-11-27") -> DataFrame:
     """Sessions, orders and conversion percent per (year, month) over all traffic."""
     fact = conversion_fact(sessions.filter(within("created_at", end=end))
@@ -38,7 +33,7 @@ def _monthly_cvr(fact: DataFrame) -> DataFrame:
 MONTHLY_CONVERSION_SQL = f"""
 SELECT year(s.created_at)::INT AS year, month(s.created_at)::INT AS month,
        COUNT(DISTINCT s.website_session_id) AS sessions, COUNT(DISTINCT o.order_id) AS orders,
-       {_pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT s.website_session_id)')} AS cvr_pct
+       {pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT s.website_session_id)')} AS cvr_pct
 FROM website_sessions s
 LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
 WHERE s.created_at < TIMESTAMPTZ '2022-11-27 00:00:00+00'
@@ -58,7 +53,7 @@ def monthly_source_trend(sessions: DataFrame, orders: DataFrame, source: str = "
 MONTHLY_SOURCE_TREND_SQL = f"""
 SELECT year(s.created_at)::INT AS year, month(s.created_at)::INT AS month,
        COUNT(DISTINCT s.website_session_id) AS sessions, COUNT(DISTINCT o.order_id) AS orders,
-       {_pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT s.website_session_id)')} AS cvr_pct
+       {pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT s.website_session_id)')} AS cvr_pct
 FROM website_sessions s
 LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
 WHERE s.utm_source = 'gsearch' AND s.created_at < TIMESTAMPTZ '2022-11-27 00:00:00+00'
@@ -97,7 +92,7 @@ def _split_sql(column: str, values: Sequence[str], where: str) -> str:
     for v in values:
         s = f"COUNT(DISTINCT CASE WHEN s.{column} = '{v}' THEN s.website_session_id END)"
         o = f"COUNT(DISTINCT CASE WHEN s.{column} = '{v}' THEN o.order_id END)"
-        cols += [f"{s} AS {v}_sessions", f"{o} AS {v}_orders", f"{_pct_sql(o, s)} AS {v}_cvr_pct"]
+        cols += [f"{s} AS {v}_sessions", f"{o} AS {v}_orders", f"{pct_sql(o, s)} AS {v}_cvr_pct"]
     return f"""
 SELECT year(s.created_at)::INT AS year, month(s.created_at)::INT AS month,
        {', '.join(cols)}
@@ -188,7 +183,7 @@ WITH start AS (
 )
 SELECT seen.pageview_url AS landing_page, COUNT(DISTINCT seen.website_session_id) AS sessions,
        COUNT(DISTINCT o.order_id) AS orders,
-       {_pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT seen.website_session_id)')} AS cvr_pct
+       {pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT seen.website_session_id)')} AS cvr_pct
 FROM seen LEFT JOIN web_orders o ON o.website_session_id = seen.website_session_id
 GROUP BY 1
 """
@@ -329,12 +324,12 @@ WITH start AS (
          SUM(thankyou)::BIGINT AS to_thankyou
   FROM f GROUP BY 1
 )
-SELECT *, {_pct_sql('to_products', 'sessions')} AS segment_click_pct,
-       {_pct_sql('to_mrfuzzy', 'to_products')} AS products_click_pct,
-       {_pct_sql('to_cart', 'to_mrfuzzy')} AS mrfuzzy_click_pct,
-       {_pct_sql('to_shipping', 'to_cart')} AS cart_click_pct,
-       {_pct_sql('to_billing', 'to_shipping')} AS shipping_click_pct,
-       {_pct_sql('to_thankyou', 'to_billing')} AS billing_click_pct
+SELECT *, {pct_sql('to_products', 'sessions')} AS segment_click_pct,
+       {pct_sql('to_mrfuzzy', 'to_products')} AS products_click_pct,
+       {pct_sql('to_cart', 'to_mrfuzzy')} AS mrfuzzy_click_pct,
+       {pct_sql('to_shipping', 'to_cart')} AS cart_click_pct,
+       {pct_sql('to_billing', 'to_shipping')} AS shipping_click_pct,
+       {pct_sql('to_thankyou', 'to_billing')} AS billing_click_pct
 FROM c
 """
 

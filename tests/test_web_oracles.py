@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans.web import facts, growth, pages, traffic
+from shoplens.plans.web import channels, facts, growth, pages, products, seasonality, traffic
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,6 +35,23 @@ CASES = [
     (growth.run_billing_revenue_per_session, growth.BILLING_REVENUE_PER_SESSION_SQL),
     (growth.run_billing_lift_value, growth.BILLING_LIFT_VALUE_SQL),
     (growth.run_segment_distinct_urls, growth.SEGMENT_DISTINCT_URLS_SQL),
+    (channels.run_weekly_nonbrand_channels, channels.WEEKLY_NONBRAND_CHANNELS_SQL),
+    (channels.run_channel_device_share, channels.CHANNEL_DEVICE_SHARE_SQL),
+    (channels.run_conversion_by_device_source, channels.CONVERSION_BY_DEVICE_SOURCE_SQL),
+    (channels.run_channel_portfolio_trend, channels.CHANNEL_PORTFOLIO_TREND_SQL),
+    (channels.run_channel_classification, channels.CHANNEL_CLASSIFICATION_SQL),
+    (channels.run_free_channel_trend, channels.FREE_CHANNEL_TREND_SQL),
+    (seasonality.run_monthly_seasonality, seasonality.MONTHLY_SEASONALITY_SQL),
+    (seasonality.run_weekly_seasonality, seasonality.WEEKLY_SEASONALITY_SQL),
+    (seasonality.run_hour_weekday_pattern, seasonality.HOUR_WEEKDAY_PATTERN_SQL),
+    (products.run_monthly_sales, products.MONTHLY_SALES_SQL),
+    (products.run_product_launch_trend, products.PRODUCT_LAUNCH_TREND_SQL),
+    (products.run_product_pathing, products.PRODUCT_PATHING_SQL),
+    (products.run_pages_after_product, products.PAGES_AFTER_PRODUCT_SQL),
+    (products.run_product_funnel, products.PRODUCT_FUNNEL_SQL),
+    (products.run_cross_sell_impact, products.CROSS_SELL_IMPACT_SQL),
+    (products.run_portfolio_expansion, products.PORTFOLIO_EXPANSION_SQL),
+    (products.run_product_refund_rates, products.PRODUCT_REFUND_RATES_SQL),
 ]
 
 
