@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans.web import channels, facts, growth, pages, products, seasonality, traffic
+from shoplens.plans.web import (
+    channels, facts, growth, pages, products, seasonality, traffic, validation,
+)
 from tests.oracle import assert_same
 
 CASES = [
@@ -52,6 +54,7 @@ CASES = [
     (products.run_cross_sell_impact, products.CROSS_SELL_IMPACT_SQL),
     (products.run_portfolio_expansion, products.PORTFOLIO_EXPANSION_SQL),
     (products.run_product_refund_rates, products.PRODUCT_REFUND_RATES_SQL),
+    (validation.run_web_input_validation, validation.WEB_INPUT_VALIDATION_SQL),
 ]
 
 
