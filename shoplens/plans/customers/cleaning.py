@@ -203,3 +203,11 @@ def run_transaction_sample(spark: SparkSession, root: str) -> DataFrame:
     from shoplens.operators.profile import sample_rows
     raw = read_table(spark, root, "customer_transactions")
     return sample_rows(drop_irrelevant(raw), n=1000, seed=7)
+
+
+ADDRESS_CLEANING_SQL = """
+SELECT customer_id, address, postcode,
+       CASE state WHEN 'New South Wales' THEN 'NSW' WHEN 'Victoria' THEN 'VIC' ELSE state END AS state,
+       country, property_valuation
+FROM customer_addresses
+"""

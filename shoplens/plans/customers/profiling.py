@@ -226,3 +226,28 @@ def run_customer_table_summary(spark: SparkSession, root: str) -> DataFrame:
 def run_data_quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, RAW_TABLES)
     return data_quality_rule_counts(t[DEMOGRAPHICS], t[ADDRESSES], t[TRANSACTIONS])
+
+
+CUSTOMER_TABLE_SUMMARY_SQL = """
+SELECT 'customer_demographics' AS table_name, COUNT(*) AS records,
+       COUNT(DISTINCT customer_id) AS distinct_customers FROM customer_demographics
+UNION ALL
+SELECT 'customer_addresses', COUNT(*), COUNT(DISTINCT customer_id) FROM customer_addresses
+UNION ALL
+SELECT 'customer_transactions', COUNT(*), COUNT(DISTINCT customer_id) FROM customer_transactions
+"""
+
+DUPLICATE_ROW_CHECK_SQL = """
+WITH d AS (
+  SELECT 'customer_demographics' AS table_name, (SELECT COUNT(*) FROM customer_demographics) AS rows,
+         (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM customer_demographics)) AS distinct_rows
+  UNION ALL
+  SELECT 'customer_addresses', (SELECT COUNT(*) FROM customer_addresses),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM customer_addresses))
+  UNION ALL
+  SELECT 'customer_transactions', (SELECT COUNT(*) FROM customer_transactions),
+         (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM customer_transactions))
+)
+SELECT table_name, rows, rows - distinct_rows AS duplicate_rows, rows > distinct_rows AS has_duplicates
+FROM d
+"""

@@ -205,6 +205,16 @@ def ingest_time_slices(slices: DataFrame,
     out_schema = T.StructType([*schema.fields, T.StructField("kind", T.StringType()),
                                T.StructField("error", T.StringType())])
     names = [f.name for f in schema.fields]
+    integral = {f.name for f in schema.fields
+                if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType))}
+
+    def typed(frame: pd.DataFrame) -> pd.DataFrame:
+        for f in out_schema.fields:
+            if f.name in integral:
+                frame[f.name] = pd.to_numeric(frame[f.name], errors="coerce").astype("Int64")
+            elif isinstance(f.dataType, T.StringType):
+                frame[f.name] = frame[f.name].astype(object).where(frame[f.name].notna(), None)
+        return frame[[f.name for f in out_schema.fields]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -218,7 +228,8 @@ def ingest_time_slices(slices: DataFrame,
                         raise
                     frame = pd.DataFrame([{**{n: None for n in names}, "kind": kind,
                                            "error": f"{begin}-{end}: {exc}"}])
-                yield frame
+                if len(frame):
+                    yield typed(frame)
 
     n = slices.count()
     return slices.repartition(max(1, min(n, 4096))).mapInPandas(run, out_schema)
@@ -231,3 +242,34 @@ def land_raw(records: DataFrame, path: str) -> None:
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+AIRPORT_CLEANING_SQL = """
+SELECT _c0 AS ID, _c1 AS Airport_Name, _c2 AS City, _c3 AS Country, _c4 AS IATA_Code,
+       _c5 AS Airport_Code, _c6 AS Latitude, _c7 AS Longitude, _c8 AS Altitude
+FROM airports
+"""
+
+FLIGHT_RECORD_CLEANING_SQL = """
+SELECT direction, icao24 AS ICAO24_Code, callsign AS Callsign,
+       estDepartureAirport AS Departure_Airport, estArrivalAirport AS Arrival_Airport,
+       to_timestamp(firstSeen) AS First_Seen_Timestamp, to_timestamp(lastSeen) AS Last_Seen_Timestamp
+FROM flight_records
+"""
+
+FLIGHT_AIRPORT_ENRICHMENT_SQL = """
+SELECT f.direction, f.estArrivalAirport AS Arrival_Airport, f.estDepartureAirport AS Departure_Airport,
+       a._c2 AS City, a._c3 AS Country, a._c6 AS Latitude, a._c7 AS Longitude,
+       to_timestamp(f.firstSeen) AS First_Seen_Timestamp, to_timestamp(f.lastSeen) AS Last_Seen_Timestamp
+FROM flight_records f
+LEFT JOIN airports a
+  ON a._c5 = CASE WHEN f.direction = 'arrival' THEN f.estDepartureAirport ELSE f.estArrivalAirport END
+"""
+
+FLIGHT_COUNTS_SQL = f"""
+SELECT direction, COUNT(*) AS Num_Flights FROM ({FLIGHT_AIRPORT_ENRICHMENT_SQL}) GROUP BY 1
+"""
+
+FLIGHT_COUNTRY_COUNTS_SQL = f"""
+SELECT direction, Country, COUNT(*) AS num_flights FROM ({FLIGHT_AIRPORT_ENRICHMENT_SQL}) GROUP BY 1, 2
+"""
