@@ -195,9 +195,11 @@ def time_slices(spark: SparkSession, start: str, end: str, kinds: Sequence[str],
 
 def ingest_time_slices(slices: DataFrame,
                        fetch: Callable[[str, int, int], list[dict]],
-                       schema: T.StructType = FLIGHT_SCHEMA, on_error: str = "raise") -> DataFrame:
+                       schema: T.StructType = FLIGHT_SCHEMA, on_error: str = "raise",
+                       tasks: int | None = None) -> DataFrame:
     """Call ``fetch(kind, begin, end)`` for every slice on the executors (one slice per
-    row, spread over tasks) and return the fetched records with their ``kind``.
+    row, spread over ``tasks`` tasks, by default twice the cluster's cores) and return the
+    fetched records with their ``kind``.
 
     With ``on_error="skip"`` a failing slice yields no records and is reported in an
     ``error`` column of one placeholder row instead of stopping the job.
@@ -231,8 +233,8 @@ def ingest_time_slices(slices: DataFrame,
                 if len(frame):
                     yield typed(frame)
 
-    n = slices.count()
-    return slices.repartition(max(1, min(n, 4096))).mapInPandas(run, out_schema)
+    tasks = tasks or 2 * slices.sparkSession.sparkContext.defaultParallelism
+    return slices.repartition(tasks).mapInPandas(run, out_schema)
 
 
 def land_raw(records: DataFrame, path: str) -> None:
