@@ -35,7 +35,11 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write CSV files with a header, keeping leading and trailing spaces of text values
+    (Spark trims them by default)."""
+    (df.write.mode(mode).option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

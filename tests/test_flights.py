@@ -45,7 +45,9 @@ def _inputs(spark, root, base):
         paths[d] = f"{base}/{d}"
         records.filter(F.col("direction") == d).drop("direction").write.json(paths[d])
     paths["airports"] = f"{base}/airports"
-    read_table(spark, root, "airports").write.option("escape", '"').csv(paths["airports"])
+    (read_table(spark, root, "airports").write.option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(paths["airports"]))
     return paths
 
 
