@@ -224,3 +224,10 @@ def sample_rows(df: DataFrame, n: int, seed: int, columns: Sequence[str] | None
     cols = list(columns) if columns is not None else df.columns
     picked = df.select(*cols).withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
     return picked.orderBy("__h", *cols).limit(n).drop("__h")
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Distinct combinations of ``columns`` among the rows matching ``where``; NULLs
+    compare equal."""
+    rows = df.filter(where) if where is not None else df
+    return rows.select(*columns).distinct()

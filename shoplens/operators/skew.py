@@ -6,9 +6,10 @@ join here finds the hot keys first, spreads each hot key's rows on the large sid
 ``buckets`` salt values, and copies the matching rows of the small side once per salt
 value. Cold keys keep salt 0 and are joined as usual.
 
-The hot-key list is bounded by construction: a key is hot when it holds more than
-``total_rows / max_hot_keys`` rows, so at most ``max_hot_keys`` keys qualify, and the
-list can be broadcast safely.
+Hot keys are found on a seeded sample. A key is hot when it holds more than
+``1 / max_hot_keys`` of the sampled rows, so at most ``max_hot_keys`` keys qualify and the
+list is small enough to ship with the plan. Which keys are salted only affects balance,
+never the result.
 """
 
 from __future__ import annotations
@@ -19,29 +20,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
-HOT = "__hot"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = 1000,
-             min_rows: int = 100_000) -> DataFrame:
-    """Keys of ``df`` holding more than ``max(min_rows, rows / max_hot_keys)`` rows.
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 1000, min_rows: int = 100_000,
+             sample_fraction: float = 0.01, seed: int = 17) -> list:
+    """Values of ``key`` estimated to hold more than ``max(min_rows, rows / max_hot_keys)``
+    rows of ``df``; at most ``max_hot_keys`` of them."""
+    sample = df.select(key).sample(False, sample_fraction, seed)
+    sampled_rows = sample.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(min_rows * sample_fraction), sampled_rows / max_hot_keys)
+    rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") > threshold)
+            .orderBy(F.desc("__n")).limit(max_hot_keys).collect())
+    return [r[key] for r in rows]
 
-    The result has at most ``max_hot_keys`` rows. The count uses map-side partial
-    aggregation, so the hot keys themselves do not skew it.
-    """
-    threshold = F.greatest(F.lit(min_rows).cast("long"),
-                           (df.select(F.count(F.lit(1))).scalar() / max_hot_keys).cast("long"))
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-            .filter(F.col("__rows") > threshold)
-            .select(*keys, F.lit(True).alias(HOT)))
+
+def _is_hot(key: str, hot: list) -> Column:
+    return F.col(key).isin(hot) if hot else F.lit(False)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
                 salt_by: Sequence[str], condition: Column | None = None,
                 how: str = "inner", buckets: int = 32, max_hot_keys: int = 1000,
-                min_rows: int = 100_000) -> DataFrame:
-    """Equi-join ``big`` with ``small`` on ``keys`` (plus an optional extra ``condition``
-    over both sides' columns), splitting hot keys of ``big`` over ``buckets`` tasks.
+                min_rows: int = 100_000, sample_fraction: float = 0.01) -> DataFrame:
+    """Equi-join ``big`` with ``small`` on one key column (plus an optional extra
+    ``condition`` over both sides' columns, which see the sides as ``b`` and ``s``),
+    splitting hot keys of ``big`` over ``buckets`` tasks.
 
     ``salt_by`` names columns of ``big`` that spread a hot key's rows (a unique id is
     best). ``how`` is ``inner`` or ``left`` (keep every row of ``big``); each row of
@@ -50,20 +54,21 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports 'inner' and 'left'")
-    hot = F.broadcast(hot_keys(big, keys, max_hot_keys, min_rows))
-    salted_big = (big.join(hot, list(keys), "left")
-                  .withColumn(SALT, F.when(F.col(HOT), F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
-                              .otherwise(F.lit(0)).cast("int"))
-                  .drop(HOT))
-    spread_small = (small.join(hot, list(keys), "left")
-                    .withColumn(SALT, F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                                .otherwise(F.array(F.lit(0)))))
-                    .drop(HOT))
+    if len(keys) != 1:
+        raise ValueError("salted_join joins on a single key column")
+    (key,) = keys
+    hot = hot_keys(big, key, max_hot_keys, min_rows, sample_fraction)
+    salted_big = big.withColumn(
+        SALT, F.when(_is_hot(key, hot), F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
+        .otherwise(F.lit(0)).cast("int"))
+    spread_small = small.withColumn(
+        SALT, F.explode(F.when(_is_hot(key, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                        .otherwise(F.array(F.lit(0)))))
     b, s = salted_big.alias("b"), spread_small.alias("s")
-    cond = [F.col(f"b.{k}") == F.col(f"s.{k}") for k in [*keys, SALT]]
+    cond = [F.col(f"b.{k}") == F.col(f"s.{k}") for k in [key, SALT]]
     if condition is not None:
         cond.append(condition)
     joined = b.join(s, cond, how)
-    right_only = [c for c in spread_small.columns if c not in set(keys) | {SALT}]
+    right_only = [c for c in spread_small.columns if c not in {key, SALT}]
     return joined.select(*[F.col(f"b.{c}") for c in salted_big.columns if c != SALT],
                          *[F.col(f"s.{c}") for c in right_only])

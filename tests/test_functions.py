@@ -84,12 +84,20 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     rng = random.Random(5)
     big = spark.createDataFrame([(i, 0 if i % 3 else rng.randint(1, 50)) for i in range(3000)], "id long, k long")
     small = spark.createDataFrame([(k, k * 10) for k in range(0, 40)] + [(0, 7)], "k long, v long")
-    got = salted_join(big, small, ["k"], salt_by=["id"], how="left", min_rows=10, buckets=8)
+    got = salted_join(big, small, ["k"], salt_by=["id"], how="left", min_rows=10, buckets=8,
+                      sample_fraction=0.5)
     plain = big.join(small, "k", "left")
     cols = ["id", "k", "v"]
     assert sorted(got.select(*cols).collect()) == sorted(plain.select(*cols).collect())
 
 
+def test_hot_keys_are_bounded_and_found(spark):
+    from shoplens.operators.skew import hot_keys
+    df = spark.createDataFrame([(0 if i % 2 else i,) for i in range(4000)], "k long")
+    assert hot_keys(df, "k", max_hot_keys=10, min_rows=10, sample_fraction=0.5) == [0]
+    assert len(hot_keys(df, "k", max_hot_keys=3, min_rows=0, sample_fraction=1.0)) <= 3
+
+
 def test_next_pageview_matches_brute_force(spark):
     rng = random.Random(11)
     urls = ["/a", "/b", "/c"]
