@@ -1,7 +1,7 @@
 """Shared session-grain facts and filters for the web reports.
 
-Input contract: ``website_session_id`` is unique in sessions, ``website_pageview_id`` in
-pageviews and ``order_id`` in orders. Under that contract a distinct count of sessions or
+Input assumption: ``website_session_id`` is unique in sessions, ``website_pageview_id`` in
+pageviews and ``order_id`` in orders (``validation`` checks it). Under that assumption a distinct count of sessions or
 orders equals a plain count at session grain, which avoids Spark's ``Expand`` for
 multiple distinct aggregates.
 """
@@ -105,7 +105,7 @@ def first_id_of(pageviews: DataFrame, url: str) -> Column:
 
 def pct_sql(a: str, b: str) -> str:
     """The SQL text of ``pct(a, b)``: 100 x a / b rounded half up to 2 decimals, for the
-    reference queries run by other engines."""
+    SQL statements of the reports run by other engines."""
     return (f"CASE WHEN ({b}) = 0 THEN NULL ELSE "
             f"((20000 * ({a}) + ({b})) // (2 * ({b})))::DOUBLE / 100 END")
 
