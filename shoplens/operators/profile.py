@@ -44,15 +44,14 @@ def value_text(df: DataFrame, name: str) -> Column:
 
 def long_values(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """``(column_name, value, missing)`` with one row per input row and column; ``value``
-    is the text form, NULL when missing."""
+    is the text form, NULL when missing. Built with ``unpivot`` (a code-generated
+    ``Expand``), so no per-row arrays are materialised."""
     if not columns:
         raise ValueError("no columns to profile")
-    cells = [F.struct(F.lit(c).alias("column_name"),
-                      F.when(is_missing(df, c, tokens), F.lit(None).cast("string"))
-                      .otherwise(value_text(df, c)).alias("value"),
-                      is_missing(df, c, tokens).alias("missing"))
-             for c in columns]
-    return df.select(F.inline(F.array(*cells)))
+    texts = df.select(*[F.when(is_missing(df, c, tokens), F.lit(None).cast("string"))
+                        .otherwise(value_text(df, c)).alias(c) for c in columns])
+    long = texts.unpivot([], list(columns), "column_name", "value")
+    return long.withColumn("missing", F.col("value").isNull())
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] = MISSING_TOKENS,
@@ -111,10 +110,9 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 def numeric_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value double)`` for the listed columns, NaN as NULL."""
-    cells = [F.struct(F.lit(c).alias("column_name"),
-                      F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("value"))
-             for c in columns]
-    return df.select(F.inline(F.array(*cells)))
+    values = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c)
+                         for c in columns])
+    return values.unpivot([], list(columns), "column_name", "value")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,

@@ -153,9 +153,8 @@ TARGET_DISTRIBUTION_COLUMNS = ("age_class", "job_industry_category", "wealth_seg
 def target_distributions(targets: DataFrame,
                          columns: Sequence[str] = TARGET_DISTRIBUTION_COLUMNS) -> DataFrame:
     """Targeted prospects per value of each profile column, values as text."""
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-             for c in columns]
-    return (targets.select(F.inline(F.array(*cells)))
+    texts = targets.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return (texts.unpivot([], list(columns), "column_name", "value")
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("prospects")))
 
 
