@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from shoplens.functions.missing import MISSING_TOKENS, is_missing
 from shoplens.functions.numbers import pct
+from shoplens.operators.quantiles import exact_quantiles
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
@@ -119,22 +122,26 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
                      approx_accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between order statistics (position p x (count - 1)).
-    That needs every distinct value of a column at once; ``approx_accuracy`` switches to
-    bounded-memory sketches whose rank error is at most count / accuracy.
+    Quartiles interpolate linearly between order statistics (position p x (count - 1)),
+    found by a distributed sort (``shoplens.operators.quantiles``); ``approx_accuracy``
+    switches to bounded-memory sketches whose rank error is at most count / accuracy,
+    which skips the sort.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    long = numeric_long(df, columns)
     v = F.col("value")
-    if approx_accuracy:
-        qs = F.percentile_approx(v, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]), approx_accuracy)
-    else:
-        qs = F.percentile(v, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)]))
-    stats = numeric_long(df, columns).groupBy("column_name").agg(
+    stats = long.groupBy("column_name").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), qs.alias("__q"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        *([F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
+           .cast("array<double>").alias("__q")] if approx_accuracy else []))
+    if not approx_accuracy:
+        qs = exact_quantiles(long, "column_name", "value", QUARTILES).select(
+            "column_name", F.col("quantiles").alias("__q"))
+        stats = stats.join(qs, "column_name", "left")
     return stats.select(
         "column_name", "count", "mean", "std", "min",
-        *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(("q25", "q50", "q75"))],
+        *[F.col("__q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))],
         "max")
 
 
@@ -189,20 +196,22 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     number of values outside them, per column."""
     values = numeric_long(df, columns).filter(F.col("value").isNotNull())
     v = F.col("value")
-    probs = F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75)])
-    qs = (F.percentile_approx(v, probs, approx_accuracy) if approx_accuracy
-          else F.percentile(v, probs))
-    quart = (values.groupBy("column_name").agg(qs.alias("__q"))
-             .select("column_name", F.col("__q")[0].cast("double").alias("q1"),
-                     F.col("__q")[1].cast("double").alias("median"),
-                     F.col("__q")[2].cast("double").alias("q3"))
+    if approx_accuracy:
+        qs = (values.groupBy("column_name")
+              .agg(F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
+                   .cast("array<double>").alias("__q")))
+    else:
+        qs = exact_quantiles(values, "column_name", "value", QUARTILES).select(
+            "column_name", F.col("quantiles").alias("__q"))
+    quart = (qs.select("column_name", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+                       F.col("__q")[2].alias("q3"))
              .withColumn("iqr", F.col("q3") - F.col("q1"))
              .withColumn("lower_fence", F.col("q1") - F.lit(k) * F.col("iqr"))
              .withColumn("upper_fence", F.col("q3") + F.lit(k) * F.col("iqr")))
     # One row per column: bounded by the number of columns profiled.
-    fences = F.broadcast(quart)
+    fences = F.broadcast(quart.select("column_name", "lower_fence", "upper_fence"))
     lf, uf = F.col("lower_fence"), F.col("upper_fence")
-    tails = (values.join(fences.select("column_name", "lower_fence", "upper_fence"), "column_name")
+    tails = (values.join(fences, "column_name")
              .groupBy("column_name")
              .agg(F.min(F.when(v >= lf, v)).alias("lower_whisker"),
                   F.max(F.when(v <= uf, v)).alias("upper_whisker"),

@@ -1,10 +1,9 @@
 """RFM segmentation: recency, frequency and monetary value per customer, quintile scores,
 tiers and named segments, and profiles of the best tier.
 
-Scores come from quintile cut points over all customers. The exact cut points
-(``percentile_disc``) keep every distinct value of a measure in one aggregation buffer;
-for very large customer bases pass ``approx_accuracy`` to use bounded-memory sketches
-instead (rank error at most customers / accuracy).
+Scores come from quintile cut points over all customers. Exact cut points are selected
+by a distributed sort of the customers' values; ``approx_accuracy`` switches to
+bounded-memory sketches (rank error at most customers / accuracy) that skip the sort.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio
+from shoplens.operators.quantiles import exact_cut_points
 from shoplens.plans.customers.cleaning import clean_addresses, clean_demographics, clean_transactions
-from shoplens.session import work_dir
+from shoplens.session import checkpoint_root, work_dir
 from shoplens.sources.tables import read_table
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -51,22 +51,32 @@ def rfm_metrics(transactions: DataFrame, as_of: str | None = None) -> DataFrame:
 
 
 def _cut_points(metrics: DataFrame, approx_accuracy: int | None) -> Column:
-    probs = [0.2, 0.4, 0.6, 0.8]
-    fields = []
-    for m in MEASURES:
-        if approx_accuracy:
-            cut = F.percentile_approx(F.col(m), F.array(*[F.lit(p) for p in probs]), approx_accuracy)
-        else:
-            cut = F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{m}`)") for p in probs])
-        fields.append(cut.cast("array<double>").alias(m))
-    # One row of twelve values, used as a scalar subquery.
-    return metrics.agg(F.struct(*fields)).scalar()
+    """The four quintile cut points of each measure as one struct of arrays, used as a
+    scalar subquery. Exact cut points come from a distributed sort of the customers'
+    values (``shoplens.operators.quantiles``); with ``approx_accuracy`` they come from
+    bounded-memory sketches instead."""
+    if approx_accuracy:
+        probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
+        fields = [F.percentile_approx(F.col(m), probs, approx_accuracy).cast("array<double>").alias(m)
+                  for m in MEASURES]
+        return metrics.agg(F.struct(*fields)).scalar()
+    long = (metrics.select(*[F.col(m).cast("double").alias(m) for m in MEASURES])
+            .unpivot([], list(MEASURES), "measure", "value"))
+    cuts = exact_cut_points(long, "measure", "value")
+    # Three rows, one per measure, folded into one struct.
+    fields = [F.max(F.when(F.col("measure") == m, F.col("cuts"))).alias(m) for m in MEASURES]
+    return cuts.agg(F.struct(*fields)).scalar()
 
 
 def rfm_scores(metrics: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Scores 1-5 per measure: 1 plus the number of quintile cut points strictly below the
     value (reversed for recency, so recent buyers score high). Equal values share a score
     and the result does not depend on partitioning."""
+    if not approx_accuracy:
+        # The per-customer table is read by the counting, sorting and scoring passes;
+        # materialise it once in the shared checkpoint folder.
+        checkpoint_root(metrics.sparkSession)
+        metrics = metrics.checkpoint(eager=True)
     cuts = _cut_points(metrics, approx_accuracy)
 
     def below(m: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -117,3 +118,31 @@ def test_next_pageview_matches_brute_force(spark):
             later = sorted((p, u) for p, s, u in views if s == sid and p > anchor)
             expected[sid] = later[0][1] if later else None
     assert got == expected
+
+
+def test_exact_quantiles_match_pandas(spark):
+    import pandas as pd
+
+    from shoplens.operators.quantiles import exact_cut_points, exact_quantiles
+    rng = random.Random(1)
+    rows = ([("a", float(rng.randint(0, 50))) for _ in range(1000)]
+            + [("b", rng.random()) for _ in range(7)] + [("c", 3.0)] + [("d", None)])
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r["count"], r.quantiles) for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], 5).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    for g, sub in pdf.groupby("g"):
+        values = sub["v"].dropna()
+        if values.empty:
+            assert got[g] == (0, None)
+            continue
+        expected = values.quantile([0.25, 0.5, 0.75]).tolist()
+        assert got[g][0] == len(values)
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got[g][1], expected))
+    cuts = {r.g: r.cuts for r in exact_cut_points(df, "g", "v", partitions=3).collect()}
+    for g, sub in pdf.groupby("g"):
+        vals = sorted(sub["v"].dropna())
+        if not vals:
+            continue
+        n = len(vals)
+        expected = [next(v for v in vals if 5 * sum(1 for x in vals if x <= v) >= k * n) for k in range(1, 5)]
+        assert cuts[g] == expected
