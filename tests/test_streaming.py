@@ -116,3 +116,46 @@ def test_encode_then_parse_round_trips(spark):
               "payment_method", "location"]
     assert sorted(back.select(*fields).collect()) == sorted(parsed.select(*fields).collect())
     assert {bytes(r.key) for r in encoded.collect()} == {b"7", b"8"}
+
+
+def _write_topic_file(spark, base, topic, i, rows):
+    path = os.path.join(base, f"stage{i}")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+    for j, f in enumerate(sorted(x for x in os.listdir(path) if x.endswith(".parquet"))):
+        target = os.path.join(topic, f"{i:03d}-{j}.parquet")
+        os.rename(os.path.join(path, f), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def _run(spark, topic, out, ckpt):
+    table = KeyedTable(out)
+    q = sales_stream_pipeline(read_message_stream(spark, "files", path=topic), [table.write], ckpt,
+                              trigger={"availableNow": True})
+    q.awaitTermination()
+    return table
+
+
+def test_restart_resumes_without_loss_or_duplicate_keys(spark):
+    base = tempfile.mkdtemp(prefix="restart-")
+    topic = os.path.join(base, "topic")
+    os.makedirs(topic)
+    files = []
+    offset = 0
+    for i, start in enumerate([0, 100, 200, 300, 400, 500]):
+        rows = []
+        for k in range(20):
+            rows.append(_msg(offset, {"transaction_id": offset, "timestamp": start + 3 * k,
+                                      "category": ["home", "books"][k % 2], "price": 2.0, "quantity": 1}))
+            offset += 1
+        files.append(rows)
+    for i in range(3):
+        _write_topic_file(spark, base, topic, i, files[i])
+    first = _run(spark, topic, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+    for i in range(3, 6):
+        _write_topic_file(spark, base, topic, i, files[i])
+    resumed = _run(spark, topic, os.path.join(base, "out"), os.path.join(base, "ckpt")).read(spark)
+    once = _run(spark, topic, os.path.join(base, "out2"), os.path.join(base, "ckpt2")).read(spark)
+    keys = ["window_start", "window_end", "category"]
+    assert resumed.count() == resumed.select(*keys).distinct().count()
+    assert sorted(resumed.collect()) == sorted(once.collect())
+    assert first.read(spark).count() > 0
