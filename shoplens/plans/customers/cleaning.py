@@ -74,6 +74,24 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropna("any", subset=list(subset) if subset else None)
 
 
+def coerce_types(df: DataFrame, types: Mapping[str, str],
+                 date_formats: Sequence[str] = ("yyyy-MM-dd",)) -> DataFrame:
+    """Cast columns to the given Spark types: numbers truncate to integers (through a
+    double, so text like ``12.0`` works) and text becomes a date with ``date_formats``.
+    Values that do not convert become NULL."""
+    out = df
+    for column, dtype in types.items():
+        c = F.col(column)
+        if dtype == "date":
+            expr = parse_date(c, date_formats)
+        elif dtype in ("int", "bigint", "long", "smallint"):
+            expr = c.try_cast("double").cast(dtype)
+        else:
+            expr = c.try_cast(dtype)
+        out = out.withColumn(column, expr)
+    return out
+
+
 def clean_demographics(raw: DataFrame, as_of: str = "2024-01-01", order_by: str = "customer_id",
                        gender_map: Mapping[str, str] = GENDER_MAP) -> DataFrame:
     df = normalize_missing(raw, READ_MISSING_TOKENS)
@@ -82,9 +100,8 @@ def clean_demographics(raw: DataFrame, as_of: str = "2024-01-01", order_by: str
     df = forward_fill(df, FILLED_COLUMNS, order_by)
     df = standardize_values(df, {"gender": gender_map})
     df = exclude_flagged(df, "deceased_indicator", ["Y"])
-    df = df.withColumn("DOB", parse_date("DOB"))
+    df = coerce_types(df, {"DOB": "date", "tenure": "bigint"})
     df = df.withColumn("age_class", age_class(age_in_years("DOB", as_of)))
-    df = df.withColumn("tenure", F.col("tenure").cast("long"))
     return df.select(*DEMOGRAPHICS_COLUMNS)
 
 

@@ -190,13 +190,20 @@ def product_funnel(pageviews: DataFrame, anchors: Sequence[str] = PRODUCT_PAGES,
                  .agg(*[F.max(F.when(F.col("pageview_url") == u, F.col(PVID))).alias(f"{c}_id")
                         for u, c in steps]))
     rows = seen.join(step_last, SID, "left")
-    out = rows.groupBy("product_seen").agg(
+    counts = rows.groupBy("product_seen").agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.count_if(F.col(f"{c}_id") > F.col("anchor_id")).alias(c) for _, c in steps])
-    chain = ["sessions", *[c for _, c in steps]]
-    return out.select("product_seen", *chain,
-                      *[ratio(F.col(chain[i + 1]) * 100, chain[i]).alias(PRODUCT_FUNNEL_RATES[i])
-                        for i in range(len(steps))])
+    return product_funnel_rates(counts, [c for _, c in steps])
+
+
+def product_funnel_rates(funnel: DataFrame, steps: Sequence[str] = tuple(c for _, c in PRODUCT_FUNNEL_STEPS),
+                         names: Sequence[str] = PRODUCT_FUNNEL_RATES) -> DataFrame:
+    """Step-to-step percents of a product funnel (``sessions`` then one count per step),
+    each named after its destination step; NULL when the previous count is 0."""
+    chain = ["sessions", *steps]
+    return funnel.select("product_seen", *chain,
+                         *[ratio(F.col(chain[i + 1]) * 100, chain[i]).alias(names[i])
+                           for i in range(len(steps))])
 
 
 PRODUCT_FUNNEL_SQL = """
