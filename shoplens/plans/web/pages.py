@@ -128,9 +128,13 @@ def landing_bounce_test(sessions: DataFrame, pageviews: DataFrame,
     """
     cohort = (sessions.filter(is_paid_search(source, campaign)
                               & within("created_at", start=start, last=last)).select(SID))
-    seen = (pageviews.filter(F.col("pageview_url").isin(list(pages)))
-            .select(SID, "pageview_url").distinct())
-    rows = cohort.join(seen, SID).join(pageview_counts(pageviews), SID)
+    # One pass over pageviews: each session's total views and which listed pages it saw.
+    per_session = pageviews.groupBy(SID).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.array_compact(F.array(*[F.max(F.when(F.col("pageview_url") == p, F.lit(p))) for p in pages]))
+        .alias("seen"))
+    rows = (cohort.join(per_session, SID)
+            .select(SID, "views", F.explode("seen").alias("pageview_url")))
     return (rows.groupBy(F.col("pageview_url").alias("landing_page"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count_if(F.col("views") == 1).alias("bounced_sessions"))
