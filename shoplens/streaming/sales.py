@@ -123,16 +123,30 @@ def batch_sink(writers: Sequence[Callable[[DataFrame, int], None]]) -> Callable[
 def sales_stream_pipeline(messages: DataFrame, writers: Sequence[Callable[[DataFrame, int], None]],
                           checkpoint: str, query_name: str = "sales_window_metrics",
                           trigger: dict | None = None, size: str = "1 minute",
-                          delay: str = "1 minute") -> StreamingQuery:
+                          delay: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Start the streaming job: parse, watermark, aggregate per window and category, and
     append finalised windows to every writer. ``trigger`` defaults to a 10 second
-    processing-time trigger; ``{"availableNow": True}`` drains the source and stops."""
+    processing-time trigger; ``{"availableNow": True}`` drains the source and stops.
+
+    The number of state partitions is fixed by the first run of a checkpoint; pass
+    ``state_partitions`` on that first run to size it for the expected key volume. Large
+    state is best kept in the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), set on the session.
+    """
+    spark = messages.sparkSession
     metrics = windowed_sales(with_lateness(parse_transactions(messages, keep=()), delay), size)
-    return (metrics.writeStream.outputMode("append").queryName(query_name)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"}))
-            .foreachBatch(batch_sink(writers))
-            .start())
+    writer = (metrics.writeStream.outputMode("append").queryName(query_name)
+              .option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"processingTime": "10 seconds"}))
+              .foreachBatch(batch_sink(writers)))
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket: int = 1_000_000) -> DataFrame:
