@@ -22,12 +22,15 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order_by: str,
     """Replace NULLs in ``columns`` by the last non-NULL value at a lower ``order_by``;
     leading NULLs stay NULL. ``order_by`` must be a unique integral column."""
     key = F.col(order_by)
+    # One scalar subquery: the lowest key and the bucket width.
     bounds = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"),
                     F.count(F.lit(1)).alias("n"))
-    lo = bounds.select("lo").scalar()
-    buckets = bounds.select(F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))).scalar()
-    span = bounds.select((F.col("hi") - F.col("lo") + 1)).scalar()
-    width = F.greatest(F.lit(1), F.ceil(span / buckets)).cast("long")
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
+    stats = bounds.select(F.struct(
+        F.col("lo").alias("lo"),
+        F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).cast("long").alias("width"))
+    ).scalar()
+    lo, width = stats.getField("lo"), stats.getField("width")
     keyed = df.withColumn("__bucket", floor_div(key - lo, width))
 
     inside = Window.partitionBy("__bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -162,9 +162,12 @@ def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket:
     ev = F.unix_micros(F.col("event_timestamp"))
     base = parsed.withColumn("__t", ts).withColumn("__e", ev)
     stats = base.agg(F.min("__t").alias("lo"), F.max("__t").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    buckets = stats.select(F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))).scalar()
-    width = stats.select(F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets))).scalar()
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
+    bounds = stats.select(F.struct(
+        F.col("lo").alias("lo"),
+        F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).alias("width"))
+    ).scalar()
+    lo, width = bounds.getField("lo"), bounds.getField("width")
     keyed = base.withColumn("__b", F.floor((F.col("__t") - lo) / width).cast("long"))
     inside = Window.partitionBy("__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
     per_bucket = keyed.groupBy("__b").agg(F.max("__e").alias("__bmax"))

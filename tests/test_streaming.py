@@ -159,3 +159,22 @@ def test_restart_resumes_without_loss_or_duplicate_keys(spark):
     assert resumed.count() == resumed.select(*keys).distinct().count()
     assert sorted(resumed.collect()) == sorted(once.collect())
     assert first.read(spark).count() > 0
+
+
+def test_late_messages_match_running_maximum(spark, sf001):
+    import pandas as pd
+
+    from shoplens.sources.tables import read_table
+    from shoplens.streaming.sales import late_messages
+    messages = read_table(spark, sf001, "txn_messages")
+    got = {(r.partition, r.offset) for r in late_messages(messages, rows_per_bucket=500).collect()}
+    parsed = parse_transactions(messages.withColumnRenamed("timestamp", "broker"),
+                                keep=("partition", "offset", "broker")).toPandas()
+    parsed = parsed.sort_values("broker").reset_index(drop=True)
+    ev = parsed["event_timestamp"]
+    # highest event time among messages with a strictly earlier broker time
+    per_time = parsed.groupby("broker")["event_timestamp"].max().cummax().ffill().shift(1)
+    prior = parsed["broker"].map(per_time)
+    late = ev.notna() & prior.notna() & (ev < prior - pd.Timedelta(seconds=60))
+    expected = set(zip(parsed.loc[late, "partition"], parsed.loc[late, "offset"]))
+    assert got == expected and len(got) > 0
