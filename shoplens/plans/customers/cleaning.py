@@ -18,8 +18,8 @@ from shoplens.functions.calendar import age_class, age_in_years, parse_date, ser
 from shoplens.functions.missing import MISSING_TOKENS, READ_MISSING_TOKENS, normalize_missing
 from shoplens.functions.numbers import parse_currency
 from shoplens.operators.fill import forward_fill
-from shoplens.session import work_dir
-from shoplens.sources.files import read_csv, write_csv
+from shoplens.session import checkpoint_root, work_dir
+from shoplens.sources.files import write_csv
 from shoplens.sources.tables import read_table
 
 # Whole-value replacements for gender spellings.
@@ -176,11 +176,13 @@ def target_distributions(targets: DataFrame,
 
 
 def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as CSV with a header below the run's work folder and read it back with
-    the same schema, so the result is exactly what was saved."""
-    path = f"{work_dir(spark, name)}/csv"
-    write_csv(df, path)
-    return read_csv(spark, path, schema=df.schema)
+    """Materialise ``df`` once in the shared checkpoint folder, write it as CSV with a
+    header below the run's work folder, and return the materialised rows (the CSV export
+    cannot tell empty text from NULL when read back)."""
+    checkpoint_root(spark)
+    done = df.checkpoint(eager=True)
+    write_csv(done, f"{work_dir(spark, name)}/csv")
+    return done
 
 
 def run_demographics_cleaning(spark: SparkSession, root: str) -> DataFrame:

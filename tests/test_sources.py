@@ -10,11 +10,12 @@ from shoplens.sources.files import read_csv, read_headerless_csv, read_json_reco
 
 
 def test_csv_round_trip_keeps_spaces_nulls_and_types(spark):
-    rows = [(1, " padded ", None, 2.5, dt.date(2023, 1, 2)), (2, "a,b \"q\"", "x", None, None)]
+    rows = [(1, " padded ", None, 2.5, dt.date(2023, 1, 2)), (2, "a,b \"q\"", "x", None, None),
+            (3, "n/a", "NULL", -0.5, None)]
     df = spark.createDataFrame(rows, "id long, s string, t string, d double, day date")
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     write_csv(df, path)
-    back = read_csv(spark, path, schema=df.schema)
+    back = read_csv(spark, path, schema=df.schema, na_values=())
     assert sorted(back.collect()) == sorted(df.collect())
 
 
