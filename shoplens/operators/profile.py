@@ -128,19 +128,24 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     which skips the sort.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    long = numeric_long(df, columns)
+    return describe_values(numeric_long(df, columns), ["column_name"], approx_accuracy)
+
+
+def describe_values(long: DataFrame, group: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:
+    """``describe_numeric`` over a long ``(group..., value)`` table, so that columns of
+    several tables share one sort."""
     v = F.col("value")
-    stats = long.groupBy("column_name").agg(
+    stats = long.groupBy(*group).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"), F.max(v).alias("max"),
         *([F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
            .cast("array<double>").alias("__q")] if approx_accuracy else []))
     if not approx_accuracy:
-        qs = exact_quantiles(long, "column_name", "value", QUARTILES).select(
-            "column_name", F.col("quantiles").alias("__q"))
-        stats = stats.join(qs, "column_name", "left")
+        qs = exact_quantiles(long, list(group), "value", QUARTILES).select(
+            *group, F.col("quantiles").alias("__q"))
+        stats = stats.join(qs, list(group), "left")
     return stats.select(
-        "column_name", "count", "mean", "std", "min",
+        *group, "count", "mean", "std", "min",
         *[F.col("__q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75"))],
         "max")
 
@@ -194,30 +199,37 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                   approx_accuracy: int | None = None) -> DataFrame:
     """Quartiles, fences at k x IQR, whiskers (extreme values inside the fences) and the
     number of values outside them, per column."""
-    values = numeric_long(df, columns).filter(F.col("value").isNotNull())
+    return boxplot_values(numeric_long(df, columns), ["column_name"], k, approx_accuracy)
+
+
+def boxplot_values(long: DataFrame, group: Sequence[str], k: float = 1.5,
+                   approx_accuracy: int | None = None) -> DataFrame:
+    """``boxplot_stats`` over a long ``(group..., value)`` table."""
+    group = list(group)
+    values = long.filter(F.col("value").isNotNull())
     v = F.col("value")
     if approx_accuracy:
-        qs = (values.groupBy("column_name")
+        qs = (values.groupBy(*group)
               .agg(F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), approx_accuracy)
                    .cast("array<double>").alias("__q")))
     else:
-        qs = exact_quantiles(values, "column_name", "value", QUARTILES).select(
-            "column_name", F.col("quantiles").alias("__q"))
-    quart = (qs.select("column_name", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
+        qs = exact_quantiles(values, group, "value", QUARTILES).select(
+            *group, F.col("quantiles").alias("__q"))
+    quart = (qs.select(*group, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
                        F.col("__q")[2].alias("q3"))
              .withColumn("iqr", F.col("q3") - F.col("q1"))
              .withColumn("lower_fence", F.col("q1") - F.lit(k) * F.col("iqr"))
              .withColumn("upper_fence", F.col("q3") + F.lit(k) * F.col("iqr")))
-    # One row per column: bounded by the number of columns profiled.
-    fences = F.broadcast(quart.select("column_name", "lower_fence", "upper_fence"))
+    # One row per profiled column: bounded by the number of columns.
+    fences = F.broadcast(quart.select(*group, "lower_fence", "upper_fence"))
     lf, uf = F.col("lower_fence"), F.col("upper_fence")
-    tails = (values.join(fences, "column_name")
-             .groupBy("column_name")
+    tails = (values.join(fences, group)
+             .groupBy(*group)
              .agg(F.min(F.when(v >= lf, v)).alias("lower_whisker"),
                   F.max(F.when(v <= uf, v)).alias("upper_whisker"),
                   F.count_if((v < lf) | (v > uf)).alias("outliers")))
-    return quart.join(tails, "column_name").select(
-        "column_name", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+    return quart.join(tails, group).select(
+        *group, "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
         "lower_whisker", "upper_whisker", "outliers")
 
 

@@ -16,6 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+Group = str | Sequence[str]
+
+
+def _cols(group: Group) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,65 +30,66 @@ from shoplens.session import checkpoint_root
 PID, IDX = "__pid", "__idx"
 
 
-def values_at_ranks(values: DataFrame, group: str, value: str, ranks: DataFrame,
+def values_at_ranks(values: DataFrame, group: Group, value: str, ranks: DataFrame,
                     partitions: int | None = None) -> DataFrame:
     """For each ``(group, rank)`` row of ``ranks`` (0-based, ascending order of the
     group's non-NULL values), the value at that rank. Ranks outside a group's range give
     no row."""
     spark = values.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = values.select(group, value).filter(F.col(value).isNotNull())
+    group = _cols(group)
+    data = values.select(*group, value).filter(F.col(value).isNotNull())
     checkpoint_root(spark)
     # Sorted once and written to the shared checkpoint folder: both consumers below read
     # the same rows with the same positions.
-    ordered = (data.repartitionByRange(parts, group, value)
-               .sortWithinPartitions(group, value)
+    ordered = (data.repartitionByRange(parts, *group, value)
+               .sortWithinPartitions(*group, value)
                .withColumn(PID, F.spark_partition_id())
                .withColumn(IDX, F.monotonically_increasing_id()
                            - F.shiftleft(F.col(PID).cast("long"), 33))
                .checkpoint(eager=True))
-    blocks = ordered.groupBy(PID, group).agg(F.count(F.lit(1)).alias("__cnt"),
-                                             F.min(IDX).alias("__first"))
-    before = Window.partitionBy(group).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = ordered.groupBy(PID, *group).agg(F.count(F.lit(1)).alias("__cnt"),
+                                              F.min(IDX).alias("__first"))
+    before = Window.partitionBy(*group).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per (partition, group): bounded by partitions x groups.
     blocks = blocks.withColumn("__start", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
     wanted = (ranks.join(blocks, group)
               .filter((F.col("rank") >= F.col("__start"))
                       & (F.col("rank") < F.col("__start") + F.col("__cnt")))
-              .select(PID, group, (F.col("rank") - F.col("__start") + F.col("__first")).alias(IDX),
+              .select(PID, *group, (F.col("rank") - F.col("__start") + F.col("__first")).alias(IDX),
                       "rank"))
     # At most one row per wanted rank.
-    return (ordered.join(F.broadcast(wanted), [PID, group, IDX])
-            .select(group, "rank", F.col(value).alias("value")))
+    return (ordered.join(F.broadcast(wanted), [PID, *group, IDX])
+            .select(*group, "rank", F.col(value).alias("value")))
 
 
-def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float],
+def exact_quantiles(values: DataFrame, group: Group, value: str, probs: Sequence[float],
                     partitions: int | None = None) -> DataFrame:
     """Per group: ``count`` of non-NULL values and ``quantiles``, an array with one entry
     per probability, interpolating linearly between the order statistics around position
     p x (count - 1), as pandas and SQL ``percentile_cont`` do. NULL for an empty group."""
-    counts = (values.groupBy(group)
-              .agg(F.count(value).alias("__n")))
+    group = _cols(group)
+    counts = values.groupBy(*group).agg(F.count(value).alias("__n"))
     pos = [(i, F.lit(p) * (F.col("__n") - 1)) for i, p in enumerate(probs)]
     targets = counts.filter(F.col("__n") > 0).select(
-        group, "__n", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), x.alias("pos")) for i, x in pos]))
-        .alias("t")).select(group, "__n", "t.i", "t.pos")
+        *group, "__n", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), x.alias("pos")) for i, x in pos]))
+        .alias("t")).select(*group, "__n", "t.i", "t.pos")
     targets = targets.withColumn("lo", F.floor("pos").cast("long")).withColumn("hi", F.ceil("pos").cast("long"))
-    ends = targets.select(group, "i", "pos", "lo", F.explode(F.array(
+    ends = targets.select(*group, "i", "pos", "lo", F.explode(F.array(
         F.struct(F.lit(0).alias("end"), F.col("lo").alias("rank")),
         F.struct(F.lit(1).alias("end"), F.col("hi").alias("rank")))).alias("e")).select(
-        group, "i", "pos", "lo", "e.end", "e.rank")
-    picked = values_at_ranks(values, group, value, ends.select(group, "rank").distinct(), partitions)
-    bounds = (ends.join(picked, [group, "rank"])
-              .groupBy(group, "i", "pos", "lo")
+        *group, "i", "pos", "lo", "e.end", "e.rank")
+    picked = values_at_ranks(values, group, value, ends.select(*group, "rank").distinct(), partitions)
+    bounds = (ends.join(picked, [*group, "rank"])
+              .groupBy(*group, "i", "pos", "lo")
               .agg(F.max(F.when(F.col("end") == 0, F.col("value"))).cast("double").alias("v_lo"),
                    F.max(F.when(F.col("end") == 1, F.col("value"))).cast("double").alias("v_hi")))
-    interp = bounds.select(group, "i", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo"))
-                                        * (F.col("pos") - F.col("lo"))).alias("q"))
-    per_group = interp.groupBy(group).agg(
+    interp = bounds.select(*group, "i", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo"))
+                                         * (F.col("pos") - F.col("lo"))).alias("q"))
+    per_group = interp.groupBy(*group).agg(
         F.array_sort(F.collect_list(F.struct("i", "q"))).alias("__qs"))
     return (counts.join(per_group, group, "left")
-            .select(group, F.col("__n").alias("count"),
+            .select(*group, F.col("__n").alias("count"),
                     F.when(F.col("__n") > 0, F.transform("__qs", lambda s: s["q"])).alias("quantiles")))
 
 

@@ -83,8 +83,15 @@ def duplicate_row_check(tables: dict[str, DataFrame]) -> DataFrame:
     return per_table(tables, lambda _, df: profile.duplicate_rows(df))
 
 
+def _numeric_long(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]] | None = None) -> DataFrame:
+    """Numeric values of every table as one long ``(table_name, column_name, value)``
+    table, so that one distributed sort serves all of them."""
+    return per_table(tables, lambda name, df: profile.numeric_long(
+        df, columns[name] if columns else profile.numeric_columns(df)))
+
+
 def numeric_summary(tables: dict[str, DataFrame], approx_accuracy: int | None = None) -> DataFrame:
-    return per_table(tables, lambda _, df: profile.describe_numeric(df, approx_accuracy=approx_accuracy))
+    return profile.describe_values(_numeric_long(tables), ["table_name", "column_name"], approx_accuracy)
 
 
 def categorical_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -103,7 +110,7 @@ def numeric_histograms(tables: dict[str, DataFrame], bins: int = 10,
 
 def boxplot_outliers(tables: dict[str, DataFrame], k: float = 1.5,
                      columns: dict[str, Sequence[str]] = PLOTTED_NUMERIC) -> DataFrame:
-    return per_table(tables, lambda name, df: profile.boxplot_stats(df, columns[name], k))
+    return profile.boxplot_values(_numeric_long(tables, columns), ["table_name", "column_name"], k)
 
 
 def customer_table_summary(tables: dict[str, DataFrame], key: str = "customer_id") -> DataFrame:
