@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.operators.skew import salted_join
 from shoplens.session import work_dir
 from shoplens.sources.messages import as_binary, publish_messages
 from shoplens.sources.tables import read_table
@@ -153,32 +154,36 @@ def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket:
     """Messages the streaming job may drop as late: those more than ``delay_seconds``
     behind the highest event time of any message with an earlier broker timestamp.
 
-    The running maximum over broker time is computed per time bucket and carried across
-    buckets through the small per-bucket table, so no single task sees the whole stream.
+    Messages are first reduced to one row per broker timestamp (partial aggregation
+    absorbs bursts). The running maximum over those unique timestamps is computed per
+    time bucket and carried across buckets through the small per-bucket table, so no
+    task sees the whole stream, and it is joined back to the messages with hot
+    timestamps salted.
     """
     parsed = parse_transactions(messages.withColumnRenamed("timestamp", "broker_timestamp"),
                                 keep=("partition", "offset", "broker_timestamp"))
-    ts = F.unix_micros(F.col("broker_timestamp"))
-    ev = F.unix_micros(F.col("event_timestamp"))
-    base = parsed.withColumn("__t", ts).withColumn("__e", ev)
-    stats = base.agg(F.min("__t").alias("lo"), F.max("__t").alias("hi"), F.count(F.lit(1)).alias("n"))
+    base = (parsed.withColumn("__t", F.unix_micros(F.col("broker_timestamp")))
+            .withColumn("__e", F.unix_micros(F.col("event_timestamp"))))
+    per_time = base.groupBy("__t").agg(F.max("__e").alias("__tmax"))
+    stats = per_time.agg(F.min("__t").alias("lo"), F.max("__t").alias("hi"), F.count(F.lit(1)).alias("n"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
     bounds = stats.select(F.struct(
         F.col("lo").alias("lo"),
         F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).alias("width"))
     ).scalar()
     lo, width = bounds.getField("lo"), bounds.getField("width")
-    keyed = base.withColumn("__b", F.floor((F.col("__t") - lo) / width).cast("long"))
-    inside = Window.partitionBy("__b").orderBy("__t").rangeBetween(Window.unboundedPreceding, -1)
-    per_bucket = keyed.groupBy("__b").agg(F.max("__e").alias("__bmax"))
+    keyed = per_time.withColumn("__b", F.floor((F.col("__t") - lo) / width).cast("long"))
+    inside = Window.partitionBy("__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = keyed.groupBy("__b").agg(F.max("__tmax").alias("__bmax"))
     # One row per bucket: the prefix maximum over earlier buckets runs on a small table.
     carried = per_bucket.select(
         "__b", F.max("__bmax").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
         .alias("__carry"))
-    prior = F.greatest(F.max("__e").over(inside), F.col("__carry"))
-    out = (keyed.join(F.broadcast(carried), "__b", "left")
-           .withColumn("__prior", prior)
-           .filter(F.col("__e").isNotNull() & (F.col("__e") < F.col("__prior") - F.lit(delay_seconds * 1_000_000))))
+    prior = (keyed.join(F.broadcast(carried), "__b", "left")
+             .select("__t", F.greatest(F.max("__tmax").over(inside), F.col("__carry")).alias("__prior")))
+    joined = salted_join(base, prior, ["__t"], salt_by=["partition", "offset"], how="left")
+    out = joined.filter(F.col("__e").isNotNull()
+                        & (F.col("__e") < F.col("__prior") - F.lit(delay_seconds * 1_000_000)))
     return out.select(
         "partition", "offset", "broker_timestamp", "event_timestamp",
         "category", F.timestamp_micros("__prior").alias("max_prior_event_timestamp"),
