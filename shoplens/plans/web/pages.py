@@ -292,13 +292,21 @@ def landing_page_trend(sessions: DataFrame, pageviews: DataFrame,
     home, lander = pages
     cohort = (sessions.filter(is_paid_search(source, campaign)
                               & within("created_at", start=start, last=last)).select(SID))
-    per_week = (pageviews.filter(F.col("pageview_url").isin([home, lander]))
-                .groupBy(SID, *year_week())
-                .agg(F.min(F.to_date("created_at")).alias("first_date"),
-                     F.max((F.col("pageview_url") == home).cast("int")).alias("home"),
-                     F.max((F.col("pageview_url") == lander).cast("int")).alias("lander")))
-    rows = per_week.join(cohort, SID, "left_semi").join(pageview_counts(pageviews), SID)
-    return (rows.groupBy("year", "week")
+    # One pass over pageviews: each session's total views and the (week, date, page) of its
+    # views of the two pages; a session spans few weeks, so the set stays small.
+    url = F.col("pageview_url")
+    per_session = pageviews.groupBy(SID).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.collect_set(F.when(url.isin([home, lander]), F.struct(
+            *year_week(), F.to_date("created_at").alias("day"),
+            (url == home).cast("int").alias("home"), (url == lander).cast("int").alias("lander"))))
+        .alias("seen"))
+    per_week = (cohort.join(per_session, SID)
+                .select(SID, "views", F.explode("seen").alias("v"))
+                .groupBy(SID, "views", F.col("v.year").alias("year"), F.col("v.week").alias("week"))
+                .agg(F.min("v.day").alias("first_date"), F.max("v.home").alias("home"),
+                     F.max("v.lander").alias("lander")))
+    return (per_week.groupBy("year", "week")
             .agg(F.min("first_date").alias("week_start_date"),
                  ratio(F.count_if(F.col("views") == 1), F.count(F.lit(1))).alias("bounce_rate"),
                  F.sum("home").cast("long").alias("home_sessions"),
