@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import label_period
 from shoplens.functions.numbers import pct, ratio, round_half_up_2
-from shoplens.operators.clickstream import last_pageview_id, next_pageview
+from shoplens.operators.clickstream import next_pageview
 from shoplens.plans.web.facts import (
     ITEMS, ORDERS, PAGEVIEWS, PVID, REFUNDS, SESSIONS, SID, conversion_fact, load,
     order_facts, pct_sql, within, year_month,
@@ -146,7 +146,8 @@ def pages_after_product(pageviews: DataFrame, anchors: Sequence[str] = PRODUCT_P
     later = (per_url.join(anchor_views, SID)
              .filter(F.col("last_view") > F.col("first_anchor"))
              .select("pageview_url"))
-    exits = (anchor_views.join(last_pageview_id(pageviews), SID)
+    last_view = per_url.groupBy(SID).agg(F.max("last_view").alias("last_pageview_id"))
+    exits = (anchor_views.join(last_view, SID)
              .filter(F.col("last_anchor") >= F.col("last_pageview_id"))
              .select(F.lit(None).cast("string").alias("pageview_url")))
     return later.unionByName(exits).distinct()
@@ -241,12 +242,20 @@ def cross_sell_impact(pageviews: DataFrame, orders: DataFrame, start: str = "202
     """Before and after a cross-sell launch: cart sessions, click-throughs, orders, items,
     revenue and the derived per-order and per-session values. Each (period, session)
     counts once however many cart views it has."""
-    carts = (pageviews.filter((F.col("pageview_url") == cart)
-                              & within("created_at", start=start, last=last))
-             .groupBy(label_period("created_at", cutover, *labels).alias("time_period"), SID)
-             .agg(F.min(PVID).alias("cart_id")))
-    rows = (carts.join(last_pageview_id(pageviews), SID)
-            .join(order_facts(orders), SID, "left"))
+    # One pass over pageviews: each session's last pageview id and its first cart view of
+    # each period within the window.
+    is_cart = (F.col("pageview_url") == cart) & within("created_at", start=start, last=last)
+    period = label_period("created_at", cutover, *labels)
+    per_session = pageviews.groupBy(SID).agg(
+        F.max(PVID).alias("last_pageview_id"),
+        *[F.min(F.when(is_cart & (period == lab), F.col(PVID))).alias(f"__cart{i}")
+          for i, lab in enumerate(labels)])
+    carts = (per_session.select(SID, "last_pageview_id", F.explode(F.array(*[
+        F.struct(F.lit(lab).alias("time_period"), F.col(f"__cart{i}").alias("cart_id"))
+        for i, lab in enumerate(labels)])).alias("c"))
+        .select(SID, "last_pageview_id", "c.time_period", "c.cart_id")
+        .filter(F.col("cart_id").isNotNull()))
+    rows = carts.join(order_facts(orders), SID, "left")
     out = rows.groupBy("time_period").agg(
         F.count(F.lit(1)).alias("cart_sessions"),
         F.count_if(F.col("last_pageview_id") > F.col("cart_id")).alias("click_throughs"),
