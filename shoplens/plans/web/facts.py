@@ -114,6 +114,37 @@ def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def session_page_facts(pageviews: DataFrame) -> DataFrame:
+    """One row per session seen in pageviews: its number of pageviews, its first and last
+    pageview ids (by id, not time) and the entry and exit pages. One partially aggregated
+    pass, so a session with a large share of all pageviews is merged before the shuffle."""
+    return pageviews.groupBy(SID).agg(
+        F.count(F.lit(1)).alias("views"),
+        F.min(PVID).alias("first_pageview_id"),
+        F.min_by("pageview_url", PVID).alias("entry_page"),
+        F.max(PVID).alias("last_pageview_id"),
+        F.max_by("pageview_url", PVID).alias("exit_page"))
+
+
+SESSION_PAGE_FACTS_SQL = """
+WITH s AS (
+  SELECT website_session_id, COUNT(*) AS views, MIN(website_pageview_id) AS first_pageview_id,
+         MAX(website_pageview_id) AS last_pageview_id
+  FROM website_pageviews GROUP BY 1
+)
+SELECT s.website_session_id, s.views, s.first_pageview_id, f.pageview_url AS entry_page,
+       s.last_pageview_id, l.pageview_url AS exit_page
+FROM s
+JOIN website_pageviews f ON f.website_pageview_id = s.first_pageview_id
+JOIN website_pageviews l ON l.website_pageview_id = s.last_pageview_id
+"""
+
+
+def run_session_page_facts(spark: SparkSession, root: str) -> DataFrame:
+    (pageviews,) = load(spark, root, PAGEVIEWS)
+    return session_page_facts(pageviews)
+
+
 SESSION_CONVERSION_FACTS_SQL = """
 SELECT s.website_session_id, s.created_at, s.utm_source, s.utm_campaign, s.device_type,
        s.http_referer,

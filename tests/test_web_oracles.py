@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (facts.run_session_conversion_facts, facts.SESSION_CONVERSION_FACTS_SQL),
+    (facts.run_session_page_facts, facts.SESSION_PAGE_FACTS_SQL),
     (traffic.run_top_traffic_sources, traffic.TOP_TRAFFIC_SOURCES_SQL),
     (traffic.run_paid_conversion_rate, traffic.PAID_CONVERSION_RATE_SQL),
     (traffic.run_weekly_paid_sessions, traffic.WEEKLY_PAID_SESSIONS_SQL),
