@@ -42,8 +42,11 @@ def values_at_ranks(values: DataFrame, group: Group, value: str, ranks: DataFram
     checkpoint_root(spark)
     # Sorted once and written to the shared checkpoint folder: both consumers below read
     # the same rows with the same positions.
-    ordered = (data.repartitionByRange(parts, *group, value)
-               .sortWithinPartitions(*group, value)
+    # The input position breaks ties, so that a value holding a large share of a column is
+    # spread over several range partitions instead of landing in one.
+    ordered = (data.withColumn("__tie", F.monotonically_increasing_id())
+               .repartitionByRange(parts, *group, value, "__tie")
+               .sortWithinPartitions(*group, value, "__tie")
                .withColumn(PID, F.spark_partition_id())
                .withColumn(IDX, F.monotonically_increasing_id()
                            - F.shiftleft(F.col(PID).cast("long"), 33))

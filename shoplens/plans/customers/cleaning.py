@@ -124,9 +124,10 @@ def clean_transactions(raw: DataFrame, origin: str = "1900-01-01") -> DataFrame:
 
 
 def recent_transactions(cleaned: DataFrame, start: str = "2023-10-01", last: str = "2023-12-30") -> DataFrame:
+    # Newest first; the ids only spread one busy day over several sort tasks.
     return (cleaned.filter(F.col("transaction_date").between(F.lit(start).cast("date"),
                                                              F.lit(last).cast("date")))
-            .orderBy(F.desc("transaction_date")))
+            .orderBy(F.desc("transaction_date"), "transaction_id", "customer_id"))
 
 
 def clean_prospects(raw: DataFrame, as_of: str = "2024-01-01") -> DataFrame:

@@ -146,3 +146,15 @@ def test_exact_quantiles_match_pandas(spark):
         n = len(vals)
         expected = [next(v for v in vals if 5 * sum(1 for x in vals if x <= v) >= k * n) for k in range(1, 5)]
         assert cuts[g] == expected
+
+
+def test_exact_quantiles_with_a_dominant_value(spark):
+    import numpy as np
+
+    from shoplens.operators.quantiles import exact_quantiles
+    df = spark.range(30000).select(
+        F.lit("c").alias("g"),
+        F.when(F.col("id") % 3 == 0, F.col("id").cast("double")).otherwise(F.lit(7.0)).alias("v"))
+    got = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75, 0.9], partitions=6).first().quantiles
+    values = np.array([float(i) if i % 3 == 0 else 7.0 for i in range(30000)])
+    assert np.allclose(got, np.quantile(values, [0.25, 0.5, 0.75, 0.9]), rtol=1e-12)
