@@ -161,7 +161,9 @@ def target_prospects(cleaned: DataFrame, age_classes: Sequence[int] = (40, 50),
     cond = rules[0]
     for r in rules[1:]:
         cond = (cond | r) if match == "any" else (cond & r)
-    return cleaned.filter(F.coalesce(cond, F.lit(False))).orderBy("Rank")
+    # By rank; the other columns only spread a large tie over several sort tasks.
+    return (cleaned.filter(F.coalesce(cond, F.lit(False)))
+            .orderBy("Rank", F.desc("Value"), "last_name", "first_name", "address"))
 
 
 TARGET_DISTRIBUTION_COLUMNS = ("age_class", "job_industry_category", "wealth_segment", "state",
@@ -211,7 +213,8 @@ def run_prospect_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 def run_prospect_targeting(spark: SparkSession, root: str) -> DataFrame:
     targets = target_prospects(clean_prospects(read_table(spark, root, "new_customer_list")))
-    return _saved(spark, targets, "prospect_targets").orderBy("Rank")
+    return _saved(spark, targets, "prospect_targets").orderBy("Rank", F.desc("Value"), "last_name",
+                                                              "first_name", "address")
 
 
 def run_prospect_target_distributions(spark: SparkSession, root: str) -> DataFrame:
