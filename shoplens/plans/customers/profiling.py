@@ -258,3 +258,57 @@ WITH d AS (
 SELECT table_name, rows, rows - distinct_rows AS duplicate_rows, rows > distinct_rows AS has_duplicates
 FROM d
 """
+
+
+def _long_sql(table: str, with_row: bool = False) -> str:
+    """SQL text unpivoting every column of ``table`` to text, NULLs kept."""
+    if with_row:
+        return (f"SELECT '{table}' AS table_name, rid, column_name, value FROM "
+                f"(SELECT rid, COLUMNS(* EXCLUDE (rid))::VARCHAR FROM "
+                f"(SELECT row_number() OVER () AS rid, * FROM {table})) "
+                f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (rid))))")
+    return (f"SELECT '{table}' AS table_name, column_name, value FROM "
+            f"(SELECT COLUMNS(*)::VARCHAR FROM {table}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))")
+
+
+_MISSING_SQL = "(value IS NULL OR value IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', ''))"
+_ALL_LONG_SQL = "\nUNION ALL\n".join(_long_sql(t) for t in ALL_TABLES)
+_RAW_LONG_SQL = "\nUNION ALL\n".join(_long_sql(t) for t in RAW_TABLES)
+
+MISSING_BY_COLUMN_SQL = f"""
+WITH l AS ({_ALL_LONG_SQL})
+SELECT table_name, column_name, COUNT(*) FILTER (WHERE {_MISSING_SQL}) AS missing_count,
+       ((20000 * COUNT(*) FILTER (WHERE {_MISSING_SQL}) + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 100
+         AS missing_pct
+FROM l GROUP BY 1, 2
+"""
+
+COLUMN_DOMAINS_SQL = f"""
+WITH l AS ({_ALL_LONG_SQL})
+SELECT DISTINCT table_name, column_name, CASE WHEN {_MISSING_SQL} THEN NULL ELSE value END AS value
+FROM l
+"""
+
+VALUE_FREQUENCIES_SQL = f"""
+WITH l AS ({_RAW_LONG_SQL}), c(table_name, column_name) AS (VALUES
+  {", ".join(f"('{t}', '{c}')" for t, cols in PLOTTED_CATEGORICAL.items() for c in cols)}
+)
+SELECT l.table_name, l.column_name, l.value, COUNT(*) AS frequency
+FROM l JOIN c ON c.table_name = l.table_name AND c.column_name = l.column_name
+WHERE NOT {_MISSING_SQL}
+GROUP BY 1, 2, 3
+"""
+
+INCOMPLETE_ROW_RATE_SQL = f"""
+WITH l AS ({"\nUNION ALL\n".join(_long_sql(t, with_row=True) for t in RAW_TABLES)}), r AS (
+  SELECT table_name, rid,
+         BOOL_OR({_MISSING_SQL} AND NOT (table_name = 'customer_transactions'
+                 AND column_name IN ({", ".join(f"'{c}'" for c in TRANSACTION_JUNK)}))) AS incomplete
+  FROM l GROUP BY 1, 2
+)
+SELECT table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE incomplete) AS incomplete_rows,
+       ((20000 * COUNT(*) FILTER (WHERE incomplete) + COUNT(*)) // (2 * COUNT(*)))::DOUBLE / 100
+         AS incomplete_pct
+FROM r GROUP BY 1
+"""

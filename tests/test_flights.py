@@ -1,5 +1,5 @@
-"""Flights job: cleaning and enrichment against reference SQL, and the file-to-warehouse
-pipeline on inputs written by the test."""
+"""Flights job and customer table reports against their SQL statements, and the
+file-to-warehouse pipeline on inputs written by the test."""
 
 from __future__ import annotations
 
@@ -24,6 +24,10 @@ CASES = [
     (cleaning.run_address_cleaning, cleaning.ADDRESS_CLEANING_SQL),
     (profiling.run_customer_table_summary, profiling.CUSTOMER_TABLE_SUMMARY_SQL),
     (profiling.run_duplicate_row_check, profiling.DUPLICATE_ROW_CHECK_SQL),
+    (profiling.run_missing_by_column, profiling.MISSING_BY_COLUMN_SQL),
+    (profiling.run_column_domains, profiling.COLUMN_DOMAINS_SQL),
+    (profiling.run_value_frequencies, profiling.VALUE_FREQUENCIES_SQL),
+    (profiling.run_incomplete_row_rate, profiling.INCOMPLETE_ROW_RATE_SQL),
 ]
 
 
