@@ -312,3 +312,38 @@ SELECT table_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE incomplete) AS incom
          AS incomplete_pct
 FROM r GROUP BY 1
 """
+
+_TYPES_SQL = """
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                        ELSE lower(data_type) END AS data_type
+  FROM duckdb_columns()"""
+
+CUSTOMER_TABLE_PROFILE_SQL = f"""
+WITH l AS ({_ALL_LONG_SQL}), p AS (
+  SELECT table_name, column_name, COUNT(*) AS rows,
+         COUNT(*) FILTER (WHERE NOT {_MISSING_SQL}) AS non_missing,
+         COUNT(DISTINCT CASE WHEN NOT {_MISSING_SQL} THEN value END) AS distinct_values
+  FROM l GROUP BY 1, 2
+), t AS ({_TYPES_SQL})
+SELECT p.table_name, p.column_name, t.data_type, p.rows, p.non_missing, p.distinct_values
+FROM p JOIN t ON t.table_name = p.table_name AND t.column_name = p.column_name
+"""
+
+CATEGORICAL_SUMMARY_SQL = f"""
+WITH l AS ({_RAW_LONG_SQL}), t AS (
+  SELECT table_name, column_name FROM ({_TYPES_SQL})
+  WHERE data_type = 'string' AND table_name IN ({", ".join(f"'{x}'" for x in RAW_TABLES)})
+), f AS (
+  SELECT table_name, column_name, value, COUNT(*) AS n FROM l
+  WHERE NOT {_MISSING_SQL} GROUP BY 1, 2, 3
+), s AS (
+  SELECT table_name, column_name, SUM(n)::BIGINT AS count, COUNT(*) AS "unique",
+         first(value ORDER BY n DESC, value ASC) AS top, MAX(n) AS freq
+  FROM f GROUP BY 1, 2
+)
+SELECT t.table_name, t.column_name, COALESCE(s.count, 0) AS count, COALESCE(s."unique", 0) AS "unique",
+       s.top, s.freq
+FROM t LEFT JOIN s ON s.table_name = t.table_name AND s.column_name = t.column_name
+"""

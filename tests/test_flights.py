@@ -28,6 +28,8 @@ CASES = [
     (profiling.run_column_domains, profiling.COLUMN_DOMAINS_SQL),
     (profiling.run_value_frequencies, profiling.VALUE_FREQUENCIES_SQL),
     (profiling.run_incomplete_row_rate, profiling.INCOMPLETE_ROW_RATE_SQL),
+    (profiling.run_customer_table_profile, profiling.CUSTOMER_TABLE_PROFILE_SQL),
+    (profiling.run_categorical_summary, profiling.CATEGORICAL_SUMMARY_SQL),
 ]
 
 
