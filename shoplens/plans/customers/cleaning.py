@@ -233,3 +233,22 @@ SELECT customer_id, address, postcode,
        country, property_valuation
 FROM customer_addresses
 """
+
+
+_TRANSACTION_TEXT = ("transaction_date", "order_status", "brand", "product_line", "product_class",
+                     "product_size", "standard_cost")
+_TRANSACTION_NUMBERS = ("transaction_id", "product_id", "customer_id", "online_order", "list_price",
+                        "product_first_sold_date")
+_TRANSACTION_COMPLETE = " AND ".join(
+    [f"{c} IS NOT NULL AND {c} NOT IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '')" for c in _TRANSACTION_TEXT]
+    + [f"{c} IS NOT NULL AND NOT isnan({c})" for c in _TRANSACTION_NUMBERS])
+
+TRANSACTION_CLEANING_SQL = f"""
+SELECT trunc(transaction_id)::BIGINT AS transaction_id, trunc(product_id)::BIGINT AS product_id,
+       trunc(customer_id)::BIGINT AS customer_id, TRY_CAST(transaction_date AS DATE) AS transaction_date,
+       online_order, brand, product_line, product_class, product_size, list_price,
+       TRY_CAST(replace(replace(standard_cost, '$', ''), ',', '') AS DOUBLE) AS standard_cost,
+       DATE '1900-01-01' + trunc(product_first_sold_date)::INTEGER AS product_first_sold_date
+FROM customer_transactions
+WHERE {_TRANSACTION_COMPLETE} AND order_status <> 'Cancelled'
+"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import ratio
 from shoplens.operators.quantiles import exact_cut_points
-from shoplens.plans.customers.cleaning import clean_addresses, clean_demographics, clean_transactions
+from shoplens.plans.customers.cleaning import (
+    TRANSACTION_CLEANING_SQL, clean_addresses, clean_demographics, clean_transactions,
+)
 from shoplens.session import checkpoint_root, work_dir
 from shoplens.sources.tables import read_table
 
@@ -196,3 +198,12 @@ def run_tier_demographics(spark: SparkSession, root: str) -> DataFrame:
     return tier_demographics(segment_customers(spark, root),
                              clean_demographics(read_table(spark, root, "customer_demographics")),
                              clean_addresses(read_table(spark, root, "customer_addresses")))
+
+
+RFM_METRICS_SQL = f"""
+WITH c AS ({TRANSACTION_CLEANING_SQL})
+SELECT customer_id,
+       ((SELECT MAX(transaction_date) FROM c) - MAX(transaction_date))::INTEGER AS recency,
+       COUNT(*) AS frequency, SUM(list_price - standard_cost) AS monetary
+FROM c GROUP BY 1
+"""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import flights as FL
-from shoplens.plans.customers import cleaning, profiling
+from shoplens.plans.customers import cleaning, profiling, segmentation
 from shoplens.session import work_dir
 from shoplens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -30,6 +30,8 @@ CASES = [
     (profiling.run_incomplete_row_rate, profiling.INCOMPLETE_ROW_RATE_SQL),
     (profiling.run_customer_table_profile, profiling.CUSTOMER_TABLE_PROFILE_SQL),
     (profiling.run_categorical_summary, profiling.CATEGORICAL_SUMMARY_SQL),
+    (cleaning.run_transaction_cleaning, cleaning.TRANSACTION_CLEANING_SQL),
+    (segmentation.run_rfm_metrics, segmentation.RFM_METRICS_SQL),
 ]
 
 
