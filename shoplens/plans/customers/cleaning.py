@@ -252,3 +252,42 @@ SELECT trunc(transaction_id)::BIGINT AS transaction_id, trunc(product_id)::BIGIN
 FROM customer_transactions
 WHERE {_TRANSACTION_COMPLETE} AND order_status <> 'Cancelled'
 """
+
+
+DEMOGRAPHICS_CLEANING_SQL = """
+WITH n AS (
+  SELECT customer_id, past_3_years_bike_related_purchases,
+         CASE WHEN isnan(tenure) THEN NULL ELSE tenure END AS tenure,
+         CASE WHEN first_name IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE first_name END AS first_name,
+         CASE WHEN last_name IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE last_name END AS last_name,
+         CASE WHEN gender IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE gender END AS gender,
+         CASE WHEN DOB IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE DOB END AS DOB,
+         CASE WHEN job_title IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE job_title END AS job_title,
+         CASE WHEN job_industry_category IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE job_industry_category END AS job_industry_category,
+         CASE WHEN wealth_segment IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE wealth_segment END AS wealth_segment,
+         CASE WHEN deceased_indicator IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE deceased_indicator END AS deceased_indicator,
+         CASE WHEN owns_car IN ('n/a', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', '') THEN NULL ELSE owns_car END AS owns_car
+  FROM customer_demographics
+), f AS (
+  SELECT customer_id, first_name, COALESCE(last_name, first_name) AS last_name, gender,
+         past_3_years_bike_related_purchases, wealth_segment, deceased_indicator, owns_car,
+         last_value(job_title IGNORE NULLS) OVER w AS job_title,
+         last_value(job_industry_category IGNORE NULLS) OVER w AS job_industry_category,
+         last_value(DOB IGNORE NULLS) OVER w AS DOB,
+         last_value(tenure IGNORE NULLS) OVER w AS tenure
+  FROM n
+  WINDOW w AS (ORDER BY customer_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), c AS (
+  SELECT *, TRY_CAST(DOB AS DATE) AS dob_date FROM f
+  WHERE deceased_indicator IS NULL OR deceased_indicator <> 'Y'
+)
+SELECT customer_id, first_name, last_name,
+       CASE gender WHEN 'F' THEN 'Female' WHEN 'Femal' THEN 'Female' WHEN 'U' THEN 'Female'
+                   WHEN 'M' THEN 'Male' ELSE gender END AS gender,
+       past_3_years_bike_related_purchases, dob_date AS DOB, job_title, job_industry_category,
+       wealth_segment, owns_car, trunc(tenure)::BIGINT AS tenure,
+       (round_even((2024 - year(dob_date)
+                    - CASE WHEN 101 < month(dob_date) * 100 + day(dob_date) THEN 1 ELSE 0 END) / 10.0, 0)
+        * 10)::INTEGER AS age_class
+FROM c
+"""

@@ -347,3 +347,17 @@ SELECT t.table_name, t.column_name, COALESCE(s.count, 0) AS count, COALESCE(s."u
        s.top, s.freq
 FROM t LEFT JOIN s ON s.table_name = t.table_name AND s.column_name = t.column_name
 """
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH l AS ({_RAW_LONG_SQL}), t AS (
+  SELECT table_name, column_name FROM ({_TYPES_SQL})
+  WHERE data_type IN ('bigint', 'int', 'double') AND table_name IN ({", ".join(f"'{x}'" for x in RAW_TABLES)})
+), v AS (
+  SELECT l.table_name, l.column_name, TRY_CAST(l.value AS DOUBLE) AS x
+  FROM l JOIN t ON t.table_name = l.table_name AND t.column_name = l.column_name
+)
+SELECT table_name, column_name, COUNT(x) AS count, AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min,
+       quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
+       MAX(x) AS max
+FROM v GROUP BY 1, 2
+"""

@@ -207,3 +207,43 @@ SELECT customer_id,
        COUNT(*) AS frequency, SUM(list_price - standard_cost) AS monetary
 FROM c GROUP BY 1
 """
+
+
+RFM_SCORES_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}), vals AS (
+  SELECT 'recency' AS measure, recency::DOUBLE AS v FROM m
+  UNION ALL SELECT 'frequency', frequency::DOUBLE FROM m
+  UNION ALL SELECT 'monetary', monetary FROM m
+), cum AS (
+  SELECT measure, v,
+         COUNT(*) OVER (PARTITION BY measure ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+         COUNT(*) OVER (PARTITION BY measure) AS n
+  FROM vals
+), cuts AS (
+  SELECT measure, k, MIN(v) AS c FROM cum, (VALUES (1), (2), (3), (4)) AS ks(k)
+  WHERE 5 * le >= k * n GROUP BY 1, 2
+), wide AS (
+  SELECT MAX(c) FILTER (WHERE measure = 'recency' AND k = 1) AS r1,
+         MAX(c) FILTER (WHERE measure = 'recency' AND k = 2) AS r2,
+         MAX(c) FILTER (WHERE measure = 'recency' AND k = 3) AS r3,
+         MAX(c) FILTER (WHERE measure = 'recency' AND k = 4) AS r4,
+         MAX(c) FILTER (WHERE measure = 'frequency' AND k = 1) AS f1,
+         MAX(c) FILTER (WHERE measure = 'frequency' AND k = 2) AS f2,
+         MAX(c) FILTER (WHERE measure = 'frequency' AND k = 3) AS f3,
+         MAX(c) FILTER (WHERE measure = 'frequency' AND k = 4) AS f4,
+         MAX(c) FILTER (WHERE measure = 'monetary' AND k = 1) AS m1,
+         MAX(c) FILTER (WHERE measure = 'monetary' AND k = 2) AS m2,
+         MAX(c) FILTER (WHERE measure = 'monetary' AND k = 3) AS m3,
+         MAX(c) FILTER (WHERE measure = 'monetary' AND k = 4) AS m4
+  FROM cuts
+), s AS (
+  SELECT customer_id, recency, frequency, monetary,
+         (5 - ((r1 < recency)::INT + (r2 < recency)::INT + (r3 < recency)::INT + (r4 < recency)::INT))::INTEGER AS r_score,
+         (1 + (f1 < frequency)::INT + (f2 < frequency)::INT + (f3 < frequency)::INT + (f4 < frequency)::INT)::INTEGER AS f_score,
+         (1 + (m1 < monetary)::INT + (m2 < monetary)::INT + (m3 < monetary)::INT + (m4 < monetary)::INT)::INTEGER AS m_score
+  FROM m, wide
+)
+SELECT *, r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_code,
+       (r_score + f_score + m_score)::DOUBLE / 3 AS rfm_avg
+FROM s
+"""

@@ -32,6 +32,9 @@ CASES = [
     (profiling.run_categorical_summary, profiling.CATEGORICAL_SUMMARY_SQL),
     (cleaning.run_transaction_cleaning, cleaning.TRANSACTION_CLEANING_SQL),
     (segmentation.run_rfm_metrics, segmentation.RFM_METRICS_SQL),
+    (segmentation.run_rfm_scores, segmentation.RFM_SCORES_SQL),
+    (profiling.run_numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
+    (cleaning.run_demographics_cleaning, cleaning.DEMOGRAPHICS_CLEANING_SQL),
 ]
 
 
