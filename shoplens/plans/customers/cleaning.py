@@ -291,3 +291,53 @@ SELECT customer_id, first_name, last_name,
         * 10)::INTEGER AS age_class
 FROM c
 """
+
+
+PROSPECT_CLEANING_SQL = """
+WITH n AS (
+  SELECT CASE WHEN first_name IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE first_name END AS first_name,
+         CASE WHEN last_name IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE last_name END AS last_name,
+         CASE WHEN gender IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE gender END AS gender,
+         CASE WHEN DOB IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE DOB END AS DOB,
+         CASE WHEN job_title IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE job_title END AS job_title,
+         CASE WHEN job_industry_category IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE job_industry_category END AS job_industry_category,
+         CASE WHEN wealth_segment IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE wealth_segment END AS wealth_segment,
+         CASE WHEN deceased_indicator IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE deceased_indicator END AS deceased_indicator,
+         CASE WHEN owns_car IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE owns_car END AS owns_car,
+         CASE WHEN address IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE address END AS address,
+         CASE WHEN state IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE state END AS state,
+         CASE WHEN country IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', '') THEN NULL ELSE country END AS country,
+         past_3_years_bike_related_purchases,
+         tenure,
+         postcode,
+         property_valuation,
+         Rank,
+         CASE WHEN isnan(Value) THEN NULL ELSE Value END AS Value
+  FROM new_customer_list
+), f AS (
+  SELECT * REPLACE (COALESCE(last_name, first_name) AS last_name) FROM n
+), c AS (
+  SELECT first_name, last_name, gender, past_3_years_bike_related_purchases, TRY_CAST(DOB AS DATE) AS DOB, job_title, job_industry_category, wealth_segment, deceased_indicator, owns_car, tenure, address, postcode, state, country, property_valuation, Rank, Value FROM f WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND gender IS NOT NULL AND past_3_years_bike_related_purchases IS NOT NULL AND DOB IS NOT NULL AND job_title IS NOT NULL AND job_industry_category IS NOT NULL AND wealth_segment IS NOT NULL AND deceased_indicator IS NOT NULL AND owns_car IS NOT NULL AND tenure IS NOT NULL AND address IS NOT NULL AND postcode IS NOT NULL AND state IS NOT NULL AND country IS NOT NULL AND property_valuation IS NOT NULL AND Rank IS NOT NULL AND Value IS NOT NULL
+)
+SELECT *, (round_even((2024 - year(DOB)
+                       - CASE WHEN 101 < month(DOB) * 100 + day(DOB) THEN 1 ELSE 0 END) / 10.0, 0)
+           * 10)::INTEGER AS age_class
+FROM c
+"""
+
+PROSPECT_TARGETING_SQL = f"""
+SELECT * FROM ({PROSPECT_CLEANING_SQL})
+WHERE age_class IN (40, 50)
+   OR job_industry_category IN ('Manufacturing', 'Financial Services', 'Health')
+   OR (wealth_segment = 'Mass Customers' AND state = 'NSW')
+   OR property_valuation BETWEEN 7 AND 10
+"""
+
+PROSPECT_TARGET_DISTRIBUTIONS_SQL = f"""
+WITH t AS ({PROSPECT_TARGETING_SQL})
+SELECT 'age_class' AS column_name, age_class::VARCHAR AS value, COUNT(*) AS prospects FROM t GROUP BY 2
+UNION ALL SELECT 'job_industry_category', job_industry_category, COUNT(*) FROM t GROUP BY 2
+UNION ALL SELECT 'wealth_segment', wealth_segment, COUNT(*) FROM t GROUP BY 2
+UNION ALL SELECT 'state', state, COUNT(*) FROM t GROUP BY 2
+UNION ALL SELECT 'property_valuation', property_valuation::VARCHAR, COUNT(*) FROM t GROUP BY 2
+"""

@@ -247,3 +247,28 @@ SELECT *, r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS rfm_code,
        (r_score + f_score + m_score)::DOUBLE / 3 AS rfm_avg
 FROM s
 """
+
+
+RFM_SEGMENTATION_SQL = f"""
+SELECT *,
+       CASE WHEN rfm_avg > 4 THEN 'Diamond' WHEN rfm_avg > 3 THEN 'Platinum' WHEN rfm_avg > 2 THEN 'Gold'
+            WHEN rfm_avg > 1 THEN 'Silver' ELSE 'Bronze' END AS tier,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 3 THEN 'Potential Loyalists'
+            WHEN f_score >= 3 THEN 'At Risk'
+            ELSE 'Hibernating' END AS segment
+FROM ({RFM_SCORES_SQL})
+"""
+
+RFM_TIER_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT tier, segment, COUNT(*) AS customers, SUM(monetary) AS monetary
+  FROM ({RFM_SEGMENTATION_SQL}) GROUP BY 1, 2
+)
+SELECT tier, segment, customers, monetary,
+       (100 * SUM(customers) OVER (PARTITION BY tier))::DOUBLE / SUM(customers) OVER () AS tier_customer_pct,
+       100 * SUM(monetary) OVER (PARTITION BY tier) / NULLIF(SUM(monetary) OVER (), 0) AS tier_monetary_pct,
+       (100 * customers)::DOUBLE / SUM(customers) OVER (PARTITION BY tier) AS segment_pct_of_tier
+FROM p
+"""

@@ -35,6 +35,11 @@ CASES = [
     (segmentation.run_rfm_scores, segmentation.RFM_SCORES_SQL),
     (profiling.run_numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
     (cleaning.run_demographics_cleaning, cleaning.DEMOGRAPHICS_CLEANING_SQL),
+    (cleaning.run_prospect_cleaning, cleaning.PROSPECT_CLEANING_SQL),
+    (cleaning.run_prospect_targeting, cleaning.PROSPECT_TARGETING_SQL),
+    (cleaning.run_prospect_target_distributions, cleaning.PROSPECT_TARGET_DISTRIBUTIONS_SQL),
+    (segmentation.run_rfm_segmentation, segmentation.RFM_SEGMENTATION_SQL),
+    (segmentation.run_rfm_tier_summary, segmentation.RFM_TIER_SUMMARY_SQL),
 ]
 
 
