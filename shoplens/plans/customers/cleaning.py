@@ -341,3 +341,10 @@ UNION ALL SELECT 'wealth_segment', wealth_segment, COUNT(*) FROM t GROUP BY 2
 UNION ALL SELECT 'state', state, COUNT(*) FROM t GROUP BY 2
 UNION ALL SELECT 'property_valuation', property_valuation::VARCHAR, COUNT(*) FROM t GROUP BY 2
 """
+
+
+RECENT_TRANSACTIONS_SQL = f"""
+SELECT * FROM ({TRANSACTION_CLEANING_SQL})
+WHERE transaction_date BETWEEN DATE '2023-10-01' AND DATE '2023-12-30'
+ORDER BY transaction_date DESC
+"""

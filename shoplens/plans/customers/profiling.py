@@ -361,3 +361,46 @@ SELECT table_name, column_name, COUNT(x) AS count, AVG(x) AS mean, STDDEV_SAMP(x
        MAX(x) AS max
 FROM v GROUP BY 1, 2
 """
+
+_PLOTTED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c}::DOUBLE AS x FROM {t}"
+    for t, cols in PLOTTED_NUMERIC.items() for c in cols)
+
+NUMERIC_HISTOGRAMS_SQL = f"""
+WITH v AS (SELECT * FROM ({_PLOTTED_VALUES_SQL}) WHERE x IS NOT NULL AND NOT isnan(x)), s AS (
+  SELECT table_name, column_name, MIN(x) AS lo, MAX(x) AS hi, (MAX(x) - MIN(x)) / 10 AS w
+  FROM v GROUP BY 1, 2
+), b AS (
+  SELECT v.table_name, v.column_name,
+         CASE WHEN s.hi = s.lo THEN 1
+              ELSE 1 + {" + ".join(f"(v.x >= s.lo + {k} * s.w)::INT" for k in range(1, 10))} END AS bin
+  FROM v JOIN s ON s.table_name = v.table_name AND s.column_name = v.column_name
+), n AS (
+  SELECT table_name, column_name, bin, COUNT(*) AS rows FROM b GROUP BY 1, 2, 3
+), g AS (
+  SELECT table_name, column_name, lo, hi, w,
+         unnest(CASE WHEN hi = lo THEN [1] ELSE range(1, 11) END) AS bin
+  FROM s
+)
+SELECT g.table_name, g.column_name, g.bin::INTEGER AS bin,
+       CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + (g.bin - 1) * g.w END AS bin_low,
+       CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + g.bin * g.w END AS bin_high,
+       COALESCE(n.rows, 0) AS rows
+FROM g LEFT JOIN n ON n.table_name = g.table_name AND n.column_name = g.column_name AND n.bin = g.bin
+"""
+
+BOXPLOT_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM ({_PLOTTED_VALUES_SQL}) WHERE x IS NOT NULL AND NOT isnan(x)), q AS (
+  SELECT table_name, column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3
+  FROM v GROUP BY 1, 2
+), f AS (
+  SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+)
+SELECT f.table_name, f.column_name, f.q1, f.median, f.q3, f.iqr, f.lower_fence, f.upper_fence,
+       MIN(v.x) FILTER (WHERE v.x >= f.lower_fence) AS lower_whisker,
+       MAX(v.x) FILTER (WHERE v.x <= f.upper_fence) AS upper_whisker,
+       COUNT(*) FILTER (WHERE v.x < f.lower_fence OR v.x > f.upper_fence) AS outliers
+FROM f JOIN v ON v.table_name = f.table_name AND v.column_name = f.column_name
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+"""

@@ -40,6 +40,9 @@ CASES = [
     (cleaning.run_prospect_target_distributions, cleaning.PROSPECT_TARGET_DISTRIBUTIONS_SQL),
     (segmentation.run_rfm_segmentation, segmentation.RFM_SEGMENTATION_SQL),
     (segmentation.run_rfm_tier_summary, segmentation.RFM_TIER_SUMMARY_SQL),
+    (cleaning.run_recent_transactions, cleaning.RECENT_TRANSACTIONS_SQL),
+    (profiling.run_numeric_histograms, profiling.NUMERIC_HISTOGRAMS_SQL),
+    (profiling.run_boxplot_outliers, profiling.BOXPLOT_OUTLIERS_SQL),
 ]
 
 
