@@ -261,3 +261,64 @@ def run_sales_window_upsert(spark: SparkSession, root: str) -> DataFrame:
     merged = upsert_accumulate(spark.read.parquet(f"{base}/target"), delta)
     merged.write.parquet(f"{base}/merged")
     return spark.read.parquet(f"{base}/merged")
+
+
+def _json_field_sql(name: str, kind: str) -> str:
+    """SQL text for one message field: NULL unless the JSON value has the expected type."""
+    path = f"'$.{name}'"
+    if kind == "string":
+        return f"CASE WHEN json_type(j, {path}) = 'VARCHAR' THEN json_extract_string(j, {path}) END"
+    if kind == "double":
+        return (f"CASE WHEN json_type(j, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(j, {path}) AS DOUBLE) END")
+    return (f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(j, {path}) AS {kind}) END")
+
+
+_MESSAGE_FIELDS_SQL = ",\n       ".join(
+    f"{_json_field_sql(n, k)} AS {n}" for n, k in (
+        ("transaction_id", "INTEGER"), ("timestamp", "BIGINT"), ("user_id", "INTEGER"),
+        ("product_id", "INTEGER"), ("category", "string"), ("price", "double"),
+        ("quantity", "INTEGER"), ("payment_method", "string"), ("location", "string")))
+
+TRANSACTION_MESSAGE_PARSE_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(trim(decode(value))) AND starts_with(trim(decode(value)), '{{')
+              THEN trim(decode(value)) END AS j
+  FROM txn_messages
+), p AS (
+  SELECT "partition", "offset",
+       {_MESSAGE_FIELDS_SQL}
+  FROM m
+)
+SELECT *, to_timestamp("timestamp") AS event_timestamp FROM p
+"""
+
+def _windows_sql(where: str = "TRUE") -> str:
+    return f"""
+WITH p AS ({TRANSACTION_MESSAGE_PARSE_SQL})
+SELECT to_timestamp(("timestamp" // 60) * 60) AS window_start,
+       to_timestamp(("timestamp" // 60) * 60 + 60) AS window_end,
+       category, SUM(price * quantity) AS total_sales, AVG(price) AS avg_price,
+       SUM(quantity)::BIGINT AS total_quantity, COUNT(*) AS num_transactions
+FROM p WHERE "timestamp" IS NOT NULL AND category IS NOT NULL AND {where}
+GROUP BY 1, 2, 3
+"""
+
+
+SALES_WINDOWS_BATCH_SQL = _windows_sql()
+
+SALES_WINDOW_UPSERT_SQL = f"""
+WITH t AS ({_windows_sql('"offset" % 2 = 0')}), d AS ({_windows_sql('"offset" % 2 = 1')})
+SELECT COALESCE(t.window_start, d.window_start) AS window_start,
+       COALESCE(t.window_end, d.window_end) AS window_end,
+       COALESCE(t.category, d.category) AS category,
+       CASE WHEN t.total_sales IS NULL AND d.total_sales IS NULL THEN NULL
+            ELSE COALESCE(t.total_sales, 0) + COALESCE(d.total_sales, 0) END AS total_sales,
+       CASE WHEN t.category IS NOT NULL THEN t.avg_price ELSE d.avg_price END AS avg_price,
+       CASE WHEN t.category IS NOT NULL THEN t.total_quantity ELSE d.total_quantity END AS total_quantity,
+       COALESCE(t.num_transactions, 0) + COALESCE(d.num_transactions, 0) AS num_transactions
+FROM t FULL JOIN d
+  ON t.window_start = d.window_start AND t.window_end = d.window_end AND t.category = d.category
+"""

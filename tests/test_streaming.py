@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shoplens.sources.messages import MESSAGE_SCHEMA, read_message_stream
@@ -178,3 +180,16 @@ def test_late_messages_match_running_maximum(spark, sf001):
     late = ev.notna() & prior.notna() & (ev < prior - pd.Timedelta(seconds=60))
     expected = set(zip(parsed.loc[late, "partition"], parsed.loc[late, "offset"]))
     assert got == expected and len(got) > 0
+
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_message_reports_match_their_sql(spark, sf):
+    from shoplens.streaming import sales
+    from tests.conftest import data_dir
+    from tests.oracle import assert_same
+    root = data_dir(sf)
+    for run, sql in ((sales.run_transaction_message_parse, sales.TRANSACTION_MESSAGE_PARSE_SQL),
+                     (sales.run_sales_windows_batch, sales.SALES_WINDOWS_BATCH_SQL),
+                     (sales.run_sales_window_upsert, sales.SALES_WINDOW_UPSERT_SQL)):
+        assert_same(run(spark, root), root, sql)
