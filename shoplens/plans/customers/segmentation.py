@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.numbers import ratio
 from shoplens.operators.quantiles import exact_cut_points
 from shoplens.plans.customers.cleaning import (
-    TRANSACTION_CLEANING_SQL, clean_addresses, clean_demographics, clean_transactions,
+    ADDRESS_CLEANING_SQL, DEMOGRAPHICS_CLEANING_SQL, TRANSACTION_CLEANING_SQL, clean_addresses,
+    clean_demographics, clean_transactions,
 )
 from shoplens.session import checkpoint_root, work_dir
 from shoplens.sources.tables import read_table
@@ -272,3 +273,23 @@ SELECT tier, segment, customers, monetary,
        (100 * customers)::DOUBLE / SUM(customers) OVER (PARTITION BY tier) AS segment_pct_of_tier
 FROM p
 """
+
+
+TIER_DEMOGRAPHICS_SQL = f"""
+WITH seg AS ({RFM_SEGMENTATION_SQL}), d AS ({DEMOGRAPHICS_CLEANING_SQL}), a AS ({ADDRESS_CLEANING_SQL}),
+m AS (
+  SELECT d.age_class, d.gender, a.state, d.wealth_segment, a.property_valuation, d.job_industry_category
+  FROM seg JOIN d ON d.customer_id = seg.customer_id JOIN a ON a.customer_id = seg.customer_id
+  WHERE seg.tier = 'Diamond'
+)
+SELECT CASE WHEN GROUPING(age_class) = 0 THEN 'age_class,gender'
+            WHEN GROUPING(wealth_segment) = 0 THEN 'wealth_segment,state'
+            WHEN GROUPING(state) = 0 THEN 'state'
+            WHEN GROUPING(property_valuation) = 0 THEN 'property_valuation'
+            ELSE 'job_industry_category' END AS "grouping",
+       age_class, gender, state, wealth_segment, property_valuation, job_industry_category,
+       COUNT(*) AS customers
+FROM m
+GROUP BY GROUPING SETS ((age_class, gender), (state), (wealth_segment, state), (property_valuation),
+                        (job_industry_category))
+"""

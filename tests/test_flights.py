@@ -43,6 +43,7 @@ CASES = [
     (cleaning.run_recent_transactions, cleaning.RECENT_TRANSACTIONS_SQL),
     (profiling.run_numeric_histograms, profiling.NUMERIC_HISTOGRAMS_SQL),
     (profiling.run_boxplot_outliers, profiling.BOXPLOT_OUTLIERS_SQL),
+    (segmentation.run_tier_demographics, segmentation.TIER_DEMOGRAPHICS_SQL),
 ]
 
 
