@@ -404,3 +404,50 @@ SELECT f.table_name, f.column_name, f.q1, f.median, f.q3, f.iqr, f.lower_fence,
 FROM f JOIN v ON v.table_name = f.table_name AND v.column_name = f.column_name
 GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
 """
+
+
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} NOT IN ('n/a', 'NA', 'N/A', 'NULL', 'NaN', ''))"
+
+
+DATA_QUALITY_RULE_COUNTS_SQL = f"""
+WITH inc AS ({INCOMPLETE_ROW_RATE_SQL}), dup AS ({DUPLICATE_ROW_CHECK_SQL}), d AS (
+  SELECT COUNT(*) FILTER (WHERE {_present_sql('DOB')} AND NOT COALESCE(
+             regexp_full_match(DOB, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+             AND TRY_CAST(DOB AS DATE) BETWEEN DATE '1900-01-01' AND DATE '2024-01-01', FALSE))
+           AS dob_implausible,
+         COUNT(*) FILTER (WHERE {_present_sql('gender')} AND gender NOT IN ('Female', 'Male'))
+           AS nonstandard_gender,
+         COUNT(*) FILTER (WHERE deceased_indicator = 'Y') AS deceased,
+         COUNT(*) FILTER (WHERE {_present_sql('"default"')}) AS irrelevant_values,
+         COUNT(*) FILTER (WHERE gender = 'U') AS unknown_gender
+  FROM customer_demographics
+), a AS (
+  SELECT COUNT(*) FILTER (WHERE NOT COALESCE(state IN ('NSW', 'VIC', 'QLD'), FALSE)) AS nonstandard_state
+  FROM customer_addresses
+), t AS (
+  SELECT COUNT(*) FILTER (WHERE {_present_sql('standard_cost')}) AS cost_as_text,
+         COUNT(*) FILTER (WHERE {" OR ".join(_present_sql(c) for c in TRANSACTION_JUNK)}) AS irrelevant_values,
+         COUNT(*) FILTER (WHERE {_present_sql('standard_cost')}
+                          AND TRY_CAST(replace(replace(standard_cost, '$', ''), ',', '') AS DOUBLE) IS NULL)
+           AS cost_not_numeric,
+         COUNT(*) FILTER (WHERE product_id = 0) AS product_id_zero
+  FROM customer_transactions
+)
+SELECT 'accuracy' AS dimension, 'dob_implausible' AS rule, 'customer_demographics' AS table_name,
+       dob_implausible AS violations FROM d
+UNION ALL SELECT 'completeness', 'incomplete_rows', 'customer_demographics',
+       (SELECT incomplete_rows FROM inc WHERE table_name = 'customer_demographics')
+UNION ALL SELECT 'consistency', 'nonstandard_gender', 'customer_demographics', nonstandard_gender FROM d
+UNION ALL SELECT 'currency', 'deceased', 'customer_demographics', deceased FROM d
+UNION ALL SELECT 'relevancy', 'irrelevant_values', 'customer_demographics', irrelevant_values FROM d
+UNION ALL SELECT 'relevancy', 'unknown_gender', 'customer_demographics', unknown_gender FROM d
+UNION ALL SELECT 'consistency', 'nonstandard_state', 'customer_addresses', nonstandard_state FROM a
+UNION ALL SELECT 'completeness', 'incomplete_rows', 'customer_transactions',
+       (SELECT incomplete_rows FROM inc WHERE table_name = 'customer_transactions')
+UNION ALL SELECT 'consistency', 'cost_as_text', 'customer_transactions', cost_as_text FROM t
+UNION ALL SELECT 'relevancy', 'irrelevant_values', 'customer_transactions', irrelevant_values FROM t
+UNION ALL SELECT 'validity', 'cost_not_numeric', 'customer_transactions', cost_not_numeric FROM t
+UNION ALL SELECT 'validity', 'product_id_zero', 'customer_transactions', product_id_zero FROM t
+UNION ALL SELECT 'uniqueness', 'duplicate_rows', table_name, duplicate_rows FROM dup
+"""

@@ -44,6 +44,7 @@ CASES = [
     (profiling.run_numeric_histograms, profiling.NUMERIC_HISTOGRAMS_SQL),
     (profiling.run_boxplot_outliers, profiling.BOXPLOT_OUTLIERS_SQL),
     (segmentation.run_tier_demographics, segmentation.TIER_DEMOGRAPHICS_SQL),
+    (profiling.run_data_quality_rule_counts, profiling.DATA_QUALITY_RULE_COUNTS_SQL),
 ]
 
 
