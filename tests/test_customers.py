@@ -131,3 +131,21 @@ def test_tier_thresholds(spark, avg, tier):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([(avg,)], "a double")
     assert df.select(segmentation.tier_of(F.col("a")).alias("t")).first().t == tier
+
+
+def test_cleaning_steps_on_made_up_rows(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [(1, "F", "Y", "12.0", "2001-02-03", "x"), (2, "Female ", None, "abc", "2001-02-30", None),
+         (3, "M", "N", None, None, None)],
+        "id long, gender string, flag string, tenure string, dob string, _c7 string")
+    out = cleaning.coerce_types(df, {"tenure": "bigint", "dob": "date"})
+    rows = {r.id: r for r in out.collect()}
+    assert rows[1].tenure == 12 and rows[2].tenure is None and rows[3].tenure is None
+    assert rows[1].dob == dt.date(2001, 2, 3) and rows[2].dob is None
+    std = {r.id: r.gender for r in cleaning.standardize_values(df, {"gender": cleaning.GENDER_MAP}).collect()}
+    assert std == {1: "Female", 2: "Female ", 3: "Male"}
+    kept = cleaning.exclude_flagged(df, "flag", ["Y"])
+    assert sorted(r.id for r in kept.collect()) == [2, 3] and "flag" not in kept.columns
+    assert "_c7" not in cleaning.drop_irrelevant(df).columns
