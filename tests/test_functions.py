@@ -171,3 +171,23 @@ def test_dimension_join_fallback_equals_broadcast(spark):
     rows = sorted(small.select(*cols).collect(), key=str)
     assert rows == sorted(big.select(*cols).collect(), key=str)
     assert len(rows) == 2000 + 1 + sum(1 for i in range(2000) if i % 2 == 0 and i % 7 == 1)
+
+
+def test_pct_matches_decimal_half_up_on_many_pairs(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    rng = random.Random(9)
+    pairs = [(rng.randint(0, 10**6), rng.randint(1, 10**6)) for _ in range(3000)] + [(23, 160), (1, 8), (5, 16)]
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r.p for r in df.select(pct("a", "b").alias("p")).collect()]
+    expected = [float((Decimal(100 * a) / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+                for a, b in pairs]
+    assert got == expected
+
+
+def test_forward_fill_does_not_depend_on_partitioning(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([None, "p", "q"])) for i in rng.sample(range(10000), 900)]
+    df = spark.createDataFrame(rows, "id long, v string")
+    one = sorted(forward_fill(df.coalesce(1), ["v"], "id", rows_per_bucket=50).collect())
+    many = sorted(forward_fill(df.repartition(7), ["v"], "id", rows_per_bucket=50).collect())
+    assert one == many
