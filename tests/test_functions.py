@@ -191,3 +191,13 @@ def test_forward_fill_does_not_depend_on_partitioning(spark):
     one = sorted(forward_fill(df.coalesce(1), ["v"], "id", rows_per_bucket=50).collect())
     many = sorted(forward_fill(df.repartition(7), ["v"], "id", rows_per_bucket=50).collect())
     assert one == many
+
+
+def test_money_per_count_matches_decimal_half_up(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    rng = random.Random(12)
+    pairs = [(Decimal(rng.randint(0, 10**7)) / 100, rng.randint(1, 5000)) for _ in range(2000)]
+    df = spark.createDataFrame([(str(m), n) for m, n in pairs], "m string, n long")
+    got = [r.r for r in df.select(round_half_up_2(F.col("m").cast("decimal(22,2)"), "n").alias("r")).collect()]
+    expected = [float((m / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for m, n in pairs]
+    assert got == expected
