@@ -201,3 +201,17 @@ def test_money_per_count_matches_decimal_half_up(spark):
     got = [r.r for r in df.select(round_half_up_2(F.col("m").cast("decimal(22,2)"), "n").alias("r")).collect()]
     expected = [float((m / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for m, n in pairs]
     assert got == expected
+
+
+def test_sample_is_repeatable_and_partitioning_free(spark):
+    from collections import Counter
+
+    from shoplens.operators.profile import sample_rows
+    rows = [(i % 300, f"v{i % 17}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b string")
+    one = sample_rows(df.coalesce(1), 250, seed=7).collect()
+    many = sample_rows(df.repartition(9), 250, seed=7).collect()
+    assert len(one) == 250 and sorted(one) == sorted(many)
+    available = Counter(rows)
+    assert all(n <= available[tuple(r)] for r, n in Counter(tuple(r) for r in one).items())
+    assert sorted(sample_rows(df, 250, seed=8).collect()) != sorted(one)
