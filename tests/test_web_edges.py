@@ -60,3 +60,12 @@ def test_item_with_two_refund_rows_counts_once(spark):
     refunds = spark.createDataFrame([(1,), (1,)], "order_item_id long")
     row = product_refund_rates(items, refunds, end="2024-01-01").first()
     assert (row.p1_items, row.p1_refund_rate, row.p2_items, row.p2_refund_rate) == (2, 0.5, 0, None)
+
+
+def test_entry_page_follows_pageview_ids_not_times(spark):
+    from shoplens.plans.web.pages import top_entry_pages
+    # made-up views: the second view was recorded 30 s earlier than the first
+    pv = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=30), 1, "/products"), (2, T0, 1, "/home"),
+                                (3, T0, 2, "/home")], PV_SCHEMA)
+    got = {r.landing_page: r.sessions for r in top_entry_pages(pv, end="2023-02-01").collect()}
+    assert got == {"/products": 1, "/home": 1}
