@@ -69,3 +69,14 @@ def test_entry_page_follows_pageview_ids_not_times(spark):
                                 (3, T0, 2, "/home")], PV_SCHEMA)
     got = {r.landing_page: r.sessions for r in top_entry_pages(pv, end="2023-02-01").collect()}
     assert got == {"/products": 1, "/home": 1}
+
+
+def test_session_seeing_both_landing_pages_counts_under_both(spark):
+    from shoplens.plans.web.pages import landing_bounce_test
+    sessions = spark.createDataFrame([(1, T0, "gsearch", "nonbrand", "desktop", None),
+                                      (2, T0, "gsearch", "nonbrand", "mobile", None),
+                                      (3, T0, "gsearch", "brand", "mobile", None)], SESSION_SCHEMA)
+    pv = _pv(spark, [(1, 1, "/home"), (2, 1, "/lander-1"), (3, 2, "/lander-1"), (4, 3, "/home")])
+    got = {r.landing_page: (r.sessions, r.bounced_sessions)
+           for r in landing_bounce_test(sessions, pv, start="2023-01-01", last="2023-02-01").collect()}
+    assert got == {"/home": (1, 0), "/lander-1": (2, 1)}
