@@ -215,3 +215,11 @@ def test_sample_is_repeatable_and_partitioning_free(spark):
     available = Counter(rows)
     assert all(n <= available[tuple(r)] for r, n in Counter(tuple(r) for r in one).items())
     assert sorted(sample_rows(df, 250, seed=8).collect()) != sorted(one)
+
+
+def test_exclusive_bounds_drop_both_ends(spark):
+    times = [dt.datetime(2022, 4, 15), dt.datetime(2022, 4, 15, 0, 0, 1), dt.datetime(2022, 6, 8, 23, 59),
+             dt.datetime(2022, 6, 9)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp")
+    kept = [r.t for r in df.filter(within("t", after="2022-04-15", end="2022-06-09")).orderBy("t").collect()]
+    assert kept == times[1:3]
