@@ -138,7 +138,8 @@ def language(text: Column | str, model: LanguageModel) -> Column:
     def identify(texts: pd.Series) -> pd.DataFrame:
         lang, score = score_texts(list(texts), shared.value)
         return pd.DataFrame({"lang": lang, "score": score})
-    return identify(text)
+    # Said to vary, so that a filter on the result reuses it rather than scoring texts twice.
+    return identify.asNondeterministic()(text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
