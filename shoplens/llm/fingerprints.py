@@ -90,7 +90,7 @@ def with_next(docs: DataFrame, describe, schema: str) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.coalesce(-F.col("doc_id"), F.lit((1 << 63) - 1))
     keyed = docs.select("doc_id", "text", order.alias("place"), order.cast("double").alias("at"))
-    splits = sorted(set(keyed.approxQuantile("at", [i / n for i in range(1, n)], 0.1 / n)))
+    splits = sorted(set(keyed.approxQuantile("at", [i / n for i in range(1, n)], 0.1 / n))) or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *splits, float("inf")], inputCol="at", outputCol="range")
     keyed = ranges.transform(keyed).withColumn("range", F.col("range").cast("int")).drop("at")
     firsts = keyed.groupBy("range").agg(F.min("place").alias("place")).orderBy("range").collect()

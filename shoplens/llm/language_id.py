@@ -41,13 +41,13 @@ def _codes(text: str) -> tuple[np.ndarray, bool]:
 
 
 def _buckets(codes: np.ndarray, max_n: int, buckets: int) -> Iterator[np.ndarray]:
-    """The bucket of the n-gram that starts at each position, for each length up to ``max_n``."""
-    value = np.zeros(len(codes), np.uint64)
+    """The bucket of the n-gram at each position where the longest fits, for each length up to ``max_n``."""
+    size = len(codes) - max_n + 1
+    value = np.zeros(size, np.uint64)
     for n in range(max_n):
-        value = value * np.uint64(0x100000001B3) + codes[n:].astype(np.uint64)[:len(value)] + np.uint64(n)
+        value = value * np.uint64(0x100000001B3) + codes[n:n + size].astype(np.uint64) + np.uint64(n)
         mixed = value * np.uint64(0x9E3779B97F4A7C15)
         yield (mixed >> np.uint64(40)).astype(np.int64) % buckets
-        value = value[:-1]
 
 
 def _padded(parts: Sequence[np.ndarray], max_n: int) -> tuple[np.ndarray, np.ndarray]:
