@@ -18,7 +18,8 @@ def _col(c) -> Column:
 def floor_div(x: Column, y: Column) -> Column:
     """Exact integer floor division for integral columns (``x div y`` for positive ``y``)."""
     x, y = _col(x).cast("long"), _col(y).cast("long")
-    return ((x - F.pmod(x, y)) / y).cast("long")
+    y = F.nullif(y, F.lit(0))
+    return F.call_function("div", x - F.pmod(x, y), y)
 
 
 def pct(a, b) -> Column:
@@ -42,4 +43,6 @@ def ratio(a, b) -> Column:
 
 def parse_currency(c, dtype: str = "double") -> Column:
     """Text such as ``$1,234.56`` to a number; text that is then not a number gives NULL."""
-    return F.translate(_col(c), "$,", "").try_cast(dtype)
+    plain = F.trim(F.translate(_col(c), "$,", ""))
+    number = plain.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")  # a cast also accepts 12d and NaN
+    return F.when(number, plain.try_cast(dtype))

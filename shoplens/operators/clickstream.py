@@ -27,6 +27,11 @@ def first_pageview(pageviews: DataFrame) -> DataFrame:
                  F.min_by(URL, PVID).alias(URL)))
 
 
+def views_since(pageviews: DataFrame, anchors: DataFrame, anchor_id: str) -> DataFrame:
+    """The pageviews from the lowest ``anchor_id`` on; earlier ones can't follow any anchor."""
+    return pageviews.filter(F.col(PVID) >= anchors.agg(F.min(anchor_id)).scalar())
+
+
 def next_pageview(pageviews: DataFrame, anchors: DataFrame, anchor_id: str = "anchor_id",
                   keys: Sequence[str] = ()) -> DataFrame:
     """For each anchor row (a session id, an anchor pageview id and optional extra
@@ -37,14 +42,9 @@ def next_pageview(pageviews: DataFrame, anchors: DataFrame, anchor_id: str = "an
     """
     group = [SID, *keys, anchor_id]
     later = salted_join(
-        pageviews.select(SID, PVID, URL), anchors.select(*group), [SID], salt_by=[PVID],
+        views_since(pageviews, anchors, anchor_id).select(SID, PVID, URL), anchors.select(*group), [SID], salt_by=[PVID],
         condition=F.col(f"b.{PVID}") > F.col(f"s.{anchor_id}"))
     nxt = (later.groupBy(*group)
            .agg(F.min(PVID).alias("next_pageview_id"),
                 F.min_by(URL, PVID).alias("next_pageview_url")))
     return anchors.join(nxt, group, "left")
-
-
-def last_pageview_id(pageviews: DataFrame) -> DataFrame:
-    """Highest pageview id per session (to test whether anything followed a view)."""
-    return pageviews.groupBy(SID).agg(F.max(PVID).alias("last_pageview_id"))

@@ -1,37 +1,17 @@
-"""Joining a fact table to a dimension table whose size is checked first."""
+"""Looking up attributes of a fact table's rows in a dimension table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.skew import salted_join
-
-# Dimensions up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "left", salt_by: Sequence[str] | None = None,
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   how: str = "left") -> DataFrame:
     """Equi-join ``fact.fact_key == dim.dim_key`` keeping all fact columns.
 
-    The dimension's row count is checked first: under ``max_broadcast_rows`` it is
-    broadcast, so the fact table is never shuffled and a key holding a large share of the
-    facts costs nothing extra. Above the limit the join is a shuffle join with hot fact
-    keys salted over several tasks (``salt_by`` names fact columns that spread a hot key's
-    rows; all fact columns by default).
+    Spark picks the strategy from the tables' sizes: a small dimension is broadcast, and the
+    partitions of a very common key of a large one are split by adaptive execution.
     """
-    dim_rows = dim.count()
-    keyed_dim = dim.withColumnRenamed(dim_key, "__key") if dim_key != "__key" else dim
-    keyed_fact = fact.withColumn("__key", F.col(fact_key))
-    if dim_rows <= max_broadcast_rows:
-        joined = keyed_fact.join(F.broadcast(keyed_dim), "__key", how)
-    else:
-        joined = salted_join(keyed_fact, keyed_dim, ["__key"], salt_by=list(salt_by or fact.columns),
-                             how=how)
-    return joined.drop("__key")
-
-
+    return (fact.withColumn("__key", F.col(fact_key))
+            .join(dim.withColumnRenamed(dim_key, "__key"), "__key", how).drop("__key"))

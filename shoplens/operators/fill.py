@@ -1,8 +1,7 @@
 """Forward fill over a whole table in the order of a unique numeric column.
 
 A window without a partition key runs in a single task. Instead the order column's range
-is cut into buckets of equal width; because the order column is unique, a bucket holds at
-most ``width`` rows. Each bucket is filled by its own window, the last non-missing value
+is cut into buckets of about equal numbers of rows. Each bucket is filled by its own window, the last non-missing value
 of every bucket is carried forward over the small bucket table, and the carried value
 fills the gaps left at the start of each bucket.
 """
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.numbers import floor_div
+from shoplens.operators.ranges import with_even_ranges
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order_by: str,
@@ -22,16 +21,7 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order_by: str,
     """Replace NULLs in ``columns`` by the last non-NULL value at a lower ``order_by``;
     leading NULLs stay NULL. ``order_by`` must be a unique integral column."""
     key = F.col(order_by)
-    # One scalar subquery: the lowest key and the bucket width.
-    bounds = df.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"),
-                    F.count(F.lit(1)).alias("n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    stats = bounds.select(F.struct(
-        F.col("lo").alias("lo"),
-        F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).cast("long").alias("width"))
-    ).scalar()
-    lo, width = stats.getField("lo"), stats.getField("width")
-    keyed = df.withColumn("__bucket", floor_div(key - lo, width))
+    keyed = with_even_ranges(df, order_by, "__bucket", rows_per_bucket)
 
     inside = Window.partitionBy("__bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = keyed.select("*", *[F.last(c, ignorenulls=True).over(inside).alias(f"__in_{c}")

@@ -31,17 +31,25 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
+def plain_decimal(text: Column) -> Column:
+    """The text of a double without an exponent: ``1.5E-4`` as ``0.00015``; every digit stays."""
+    sign, first, rest, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits = F.concat(first, F.when(rest == "0", "").otherwise(rest))
+    power = power.try_cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(whole, power + 2, F.length(whole)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
+
+
 def value_text(df: DataFrame, name: str) -> Column:
     """A value as text: strings unchanged, integers in plain decimal, doubles in their
     shortest round-trip decimal with at least one digit after the point (1.0, 1234.5)."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        plain = c.cast("string")
-        wide = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"),
-                                                 "0+$", ""), r"\.$", ".0")
-        small_enough = (F.abs(c) < 1e7) & ((F.abs(c) >= 1e-3) | (c == 0))
-        return F.when(small_enough, plain).otherwise(wide)
+        return plain_decimal(c.cast("string"))
     return c.cast("string")
 
 
@@ -78,8 +86,8 @@ def profile_columns(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Da
         [(f.name, f.dataType.simpleString()) for f in df.schema.fields],
         "column_name string, data_type string")
     return F.broadcast(types).join(per_col, "column_name", "left").select(
-        "column_name", "data_type", F.col("rows").cast("long"), F.col("non_missing").cast("long"),
-        F.col("distinct_values").cast("long"))
+        "column_name", "data_type", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                      for c in ("rows", "non_missing", "distinct_values")])
 
 
 def missing_by_column(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -128,7 +136,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
     which skips the sort.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    return describe_values(numeric_long(df, columns), ["column_name"], approx_accuracy)
+    found = describe_values(numeric_long(df, columns), ["column_name"], approx_accuracy)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0)))
 
 
 def describe_values(long: DataFrame, group: Sequence[str], approx_accuracy: int | None = None) -> DataFrame:

@@ -30,9 +30,8 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 1000, min_rows: int =
     sampled_rows = sample.select(F.count(F.lit(1))).scalar()
     threshold = F.greatest(F.lit(min_rows * sample_fraction), sampled_rows / max_hot_keys)
     rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-            .filter(F.col("__n") > threshold)
-            .orderBy(F.desc("__n")).limit(max_hot_keys).collect())
-    return [r[key] for r in rows]
+            .filter(F.col("__n") > threshold).collect())
+    return [r[key] for r in rows if r[key] is not None]
 
 
 def _is_hot(key: str, hot: list) -> Column:
@@ -59,7 +58,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
     (key,) = keys
     hot = hot_keys(big, key, max_hot_keys, min_rows, sample_fraction)
     salted_big = big.withColumn(
-        SALT, F.when(_is_hot(key, hot), F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
+        # NULL keys match nothing, so a left join may spread them freely.
+        SALT, F.when(_is_hot(key, hot) | F.col(key).isNull(), F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
         .otherwise(F.lit(0)).cast("int"))
     spread_small = small.withColumn(
         SALT, F.explode(F.when(_is_hot(key, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))

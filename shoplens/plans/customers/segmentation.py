@@ -45,10 +45,12 @@ def rfm_metrics(transactions: DataFrame, as_of: str | None = None) -> DataFrame:
     (list price minus standard cost)."""
     ref = (F.lit(as_of).cast("date") if as_of is not None
            else transactions.agg(F.max("transaction_date")).scalar())
+    # A decimal sum doesn't depend on the order of rows, so equal profits stay equal.
+    profit = (F.col("list_price") - F.col("standard_cost")).cast("decimal(28,8)")
     return (transactions.groupBy("customer_id")
             .agg(F.max("transaction_date").alias("__last"),
                  F.count(F.lit(1)).alias("frequency"),
-                 F.sum(F.col("list_price") - F.col("standard_cost")).cast("double").alias("monetary"))
+                 F.sum(profit).cast("double").alias("monetary"))
             .select("customer_id", F.datediff(ref, F.col("__last")).cast("int").alias("recency"),
                     "frequency", "monetary"))
 

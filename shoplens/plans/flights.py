@@ -6,7 +6,6 @@ loaded into warehouse tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -78,8 +77,7 @@ def enrich_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
              .otherwise(F.col("Arrival_Airport")))
     places = airports.select("Airport_Code", "City", "Country", "Latitude", "Longitude")
     facts = flights.withColumn("__other", other)
-    joined = join_dimension(facts, places, "__other", "Airport_Code", how="left",
-                            salt_by=["ICAO24_Code", "First_Seen_Timestamp", "Last_Seen_Timestamp"])
+    joined = join_dimension(facts, places, "__other", "Airport_Code")
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -242,10 +240,6 @@ def land_raw(records: DataFrame, path: str) -> None:
     write_json(records.filter(F.col("error").isNull()).drop("error"), path)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 AIRPORT_CLEANING_SQL = """
 SELECT _c0 AS ID, _c1 AS Airport_Name, _c2 AS City, _c3 AS Country, _c4 AS IATA_Code,
        _c5 AS Airport_Code, _c6 AS Latitude, _c7 AS Longitude, _c8 AS Altitude

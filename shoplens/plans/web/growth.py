@@ -347,7 +347,7 @@ def billing_revenue_per_session(pageviews: DataFrame, orders: DataFrame,
             .select(SID, "pageview_url").distinct())
     rows = seen.join(order_facts(orders).select(SID, "revenue_usd"), SID, "left")
     return (rows.groupBy(F.col("pageview_url").alias("billing_page"))
-            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("revenue_usd").alias("revenue_usd"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("revenue_usd").cast("decimal(22,2)").alias("revenue_usd"))
             .withColumn("revenue_per_session", ratio("revenue_usd", "sessions")))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import label_period
 from shoplens.functions.numbers import pct, ratio, round_half_up_2
-from shoplens.operators.clickstream import next_pageview
+from shoplens.operators.clickstream import next_pageview, views_since
 from shoplens.plans.web.facts import (
     ITEMS, ORDERS, PAGEVIEWS, PVID, REFUNDS, SESSIONS, SID, conversion_fact, load,
     order_facts, pct_sql, within, year_month,
@@ -142,7 +142,7 @@ def pages_after_product(pageviews: DataFrame, anchors: Sequence[str] = PRODUCT_P
                                      & within("created_at", start=start, last=last))
                     .groupBy(SID).agg(F.min(PVID).alias("first_anchor"),
                                       F.max(PVID).alias("last_anchor")))
-    per_url = pageviews.groupBy(SID, "pageview_url").agg(F.max(PVID).alias("last_view"))
+    per_url = views_since(pageviews, anchor_views, "first_anchor").groupBy(SID, "pageview_url").agg(F.max(PVID).alias("last_view"))
     later = (per_url.join(anchor_views, SID)
              .filter(F.col("last_view") > F.col("first_anchor"))
              .select("pageview_url"))
@@ -186,7 +186,7 @@ def product_funnel(pageviews: DataFrame, anchors: Sequence[str] = PRODUCT_PAGES,
                              & within("created_at", start=start, last=last))
             .groupBy(SID, F.col("pageview_url").alias("product_seen"))
             .agg(F.min(PVID).alias("anchor_id")))
-    step_last = (pageviews.filter(F.col("pageview_url").isin([u for u, _ in steps]))
+    step_last = (views_since(pageviews, seen, "anchor_id").filter(F.col("pageview_url").isin([u for u, _ in steps]))
                  .groupBy(SID)
                  .agg(*[F.max(F.when(F.col("pageview_url") == u, F.col(PVID))).alias(f"{c}_id")
                         for u, c in steps]))
@@ -246,7 +246,7 @@ def cross_sell_impact(pageviews: DataFrame, orders: DataFrame, start: str = "202
     # each period within the window.
     is_cart = (F.col("pageview_url") == cart) & within("created_at", start=start, last=last)
     period = label_period("created_at", cutover, *labels)
-    per_session = pageviews.groupBy(SID).agg(
+    per_session = views_since(pageviews, pageviews.filter(is_cart), PVID).groupBy(SID).agg(
         F.max(PVID).alias("last_pageview_id"),
         *[F.min(F.when(is_cart & (period == lab), F.col(PVID))).alias(f"__cart{i}")
           for i, lab in enumerate(labels)])
@@ -261,7 +261,7 @@ def cross_sell_impact(pageviews: DataFrame, orders: DataFrame, start: str = "202
         F.count_if(F.col("last_pageview_id") > F.col("cart_id")).alias("click_throughs"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders_placed"),
         F.sum("items").cast("long").alias("products_purchased"),
-        F.sum("revenue_usd").alias("revenue_usd"))
+        F.sum("revenue_usd").cast("decimal(22,2)").alias("revenue_usd"))
     return out.select(
         "time_period", "cart_sessions", "click_throughs", "orders_placed", "products_purchased",
         ratio("products_purchased", "orders_placed").alias("products_per_order"),

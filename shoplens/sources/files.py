@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions.missing import READ_MISSING_TOKENS, normalize_missing
@@ -12,20 +13,35 @@ from shoplens.functions.missing import READ_MISSING_TOKENS, normalize_missing
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              na_values: Sequence[str] = READ_MISSING_TOKENS) -> DataFrame:
-    """Read CSV files with a header. With a ``schema`` the types are declared (no inference
-    pass over the data); the usual missing-value tokens become NULL."""
+    """Read CSV files with a header; the usual missing-value tokens become NULL.
+
+    With a ``schema`` the types are declared. Without one, a second pass finds the columns
+    whose values, missing ones aside, are all whole numbers or all numbers.
+    """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return normalize_missing(reader.csv(path), na_values)
-
-
-def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read a CSV without a header by position: every column as text, then named."""
+        return normalize_missing(reader.schema(schema).csv(path), na_values)
+    return with_number_types(normalize_missing(reader.csv(path), na_values))
+
+
+def with_number_types(df: DataFrame) -> DataFrame:
+    """Text columns that hold only whole numbers as longs, and only numbers as doubles.
+    Columns without any value stay text."""
+    names, number = df.columns, r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    quoted = [F.col(f"`{c}`") for c in names]
+    misses = [F.struct(F.count(c), F.count_if(c.try_cast("long").isNull() & c.isNotNull() | c.contains(".")),
+                       F.count_if(~c.rlike(number))) for c in quoted]
+    found = df.agg(*[m.alias(str(i)) for i, m in enumerate(misses)]).first() if names else []
+    return df.select(*[(c.cast("long") if n and not not_whole else c.cast("double") if n and not not_number
+                        else c).alias(name) for c, name, (n, not_whole, not_number) in zip(quoted, names, found)])
+
+
+def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str],
+                        escape: str = '"') -> DataFrame:
+    """Read a CSV without a header by position: every column as text, then named. Quotes
+    inside a quoted field are doubled unless ``escape`` names another character."""
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
-    return spark.read.schema(schema).csv(path).toDF(*names)
+    return spark.read.schema(schema).option("escape", escape).csv(path).toDF(*names)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.operators.ranges import with_even_ranges
 from shoplens.operators.skew import salted_join
 from shoplens.session import work_dir
 from shoplens.sources.messages import as_binary, publish_messages
@@ -45,11 +46,23 @@ def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offs
     A value that is not one JSON object gives NULL in every field; a field that is
     missing, null or of the wrong JSON type is NULL on its own. Other fields are ignored.
     """
-    text = F.trim(F.col("value").cast("string"))
-    shaped = text.startswith("{") & text.endswith("}")
-    parsed = F.when(shaped, F.from_json(text, TRANSACTION_SCHEMA))
-    return raw.select(*keep, parsed.alias("__t")).select(
-        *keep, *[F.col(f"__t.{f}").alias(f) for f in FIELDS],
+    text = F.col("value").cast("string")
+    # Read as the items of an array: more than one object, or text after it, is then no
+    # single object, while white space around it is harmless.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(TRANSACTION_SCHEMA),
+                        {"allowNonNumericNumbers": "false"})
+    document = F.try_parse_json(text)
+
+    def field(f: T.StructField) -> Column:
+        value = F.col(f"__t.{f.name}")
+        if isinstance(f.dataType, T.StringType):  # from_json also turns other values into text
+            kind = F.schema_of_variant(F.try_variant_get("__v", f"$.{f.name}", "variant"))
+            value = F.when(kind == "STRING", value)
+        return value.alias(f.name)
+
+    rows = raw.select(*keep, F.when(F.size(items) == 1, items[0]).alias("__t"), document.alias("__v"))
+    return rows.select(
+        *keep, *[field(f) for f in TRANSACTION_SCHEMA.fields],
         F.timestamp_seconds(F.col("__t.timestamp")).alias("event_timestamp"))
 
 
@@ -103,8 +116,17 @@ class KeyedTable:
 
 
 def console_writer(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch, fetching one partition at a time."""
     print(f"-- sales windows, batch {batch_id}")
-    batch.orderBy(*KEY).show(truncate=False)
+    print(*batch.columns, sep="\t")
+    for row in batch.orderBy(*KEY).toLocalIterator():
+        print(*row, sep="\t")
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """Messages the watermark has dropped, over the progress reports the query still keeps."""
+    return sum(operator["numRowsDroppedByWatermark"]
+               for progress in query.recentProgress for operator in progress["stateOperators"])
 
 
 def batch_sink(writers: Sequence[Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
@@ -150,9 +172,11 @@ def sales_stream_pipeline(messages: DataFrame, writers: Sequence[Callable[[DataF
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Messages the streaming job may drop as late: those more than ``delay_seconds``
-    behind the highest event time of any message with an earlier broker timestamp.
+def late_messages(messages: DataFrame, delay_seconds: int = 60, window_seconds: int = 60,
+                  rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Messages the streaming job drops as late: those whose window had closed, because it
+    ended at least ``delay_seconds`` before the highest event time of any message with an
+    earlier broker timestamp. Messages without a category belong to no window.
 
     Messages are first reduced to one row per broker timestamp (partial aggregation
     absorbs bursts). The running maximum over those unique timestamps is computed per
@@ -165,14 +189,7 @@ def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket:
     base = (parsed.withColumn("__t", F.unix_micros(F.col("broker_timestamp")))
             .withColumn("__e", F.unix_micros(F.col("event_timestamp"))))
     per_time = base.groupBy("__t").agg(F.max("__e").alias("__tmax"))
-    stats = per_time.agg(F.min("__t").alias("lo"), F.max("__t").alias("hi"), F.count(F.lit(1)).alias("n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_bucket)))
-    bounds = stats.select(F.struct(
-        F.col("lo").alias("lo"),
-        F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo") + 1) / buckets)).alias("width"))
-    ).scalar()
-    lo, width = bounds.getField("lo"), bounds.getField("width")
-    keyed = per_time.withColumn("__b", F.floor((F.col("__t") - lo) / width).cast("long"))
+    keyed = with_even_ranges(per_time, "__t", "__b", rows_per_bucket)
     inside = Window.partitionBy("__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = keyed.groupBy("__b").agg(F.max("__tmax").alias("__bmax"))
     # One row per bucket: the prefix maximum over earlier buckets runs on a small table.
@@ -182,8 +199,10 @@ def late_messages(messages: DataFrame, delay_seconds: int = 60, rows_per_bucket:
     prior = (keyed.join(F.broadcast(carried), "__b", "left")
              .select("__t", F.greatest(F.max("__tmax").over(inside), F.col("__carry")).alias("__prior")))
     joined = salted_join(base, prior, ["__t"], salt_by=["partition", "offset"], how="left")
-    out = joined.filter(F.col("__e").isNotNull()
-                        & (F.col("__e") < F.col("__prior") - F.lit(delay_seconds * 1_000_000)))
+    size = window_seconds * 1_000_000
+    window_end = (F.floor(F.col("__e") / size) + 1) * size
+    out = joined.filter(F.col("category").isNotNull()
+                        & (window_end <= F.col("__prior") - F.lit(delay_seconds * 1_000_000)))
     return out.select(
         "partition", "offset", "broker_timestamp", "event_timestamp",
         "category", F.timestamp_micros("__prior").alias("max_prior_event_timestamp"),

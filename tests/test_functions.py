@@ -160,16 +160,14 @@ def test_exact_quantiles_with_a_dominant_value(spark):
     assert np.allclose(got, np.quantile(values, [0.25, 0.5, 0.75, 0.9]), rtol=1e-12)
 
 
-def test_dimension_join_fallback_equals_broadcast(spark):
+def test_dimension_join_keeps_facts_and_repeats_listed_codes(spark):
     from shoplens.operators.dimension import join_dimension
     facts = spark.createDataFrame([(i, "HOT" if i % 2 else f"C{i % 7}") for i in range(2000)] + [(9999, None)],
                                   "id long, code string")
     dim = spark.createDataFrame([("HOT", "x"), ("C1", "a"), ("C1", "b"), ("C3", "c")], "code string, place string")
-    small = join_dimension(facts, dim, "code", "code")
-    big = join_dimension(facts, dim, "code", "code", salt_by=["id"], max_broadcast_rows=0)
-    cols = ["id", "place"]
-    rows = sorted(small.select(*cols).collect(), key=str)
-    assert rows == sorted(big.select(*cols).collect(), key=str)
+    rows = join_dimension(facts, dim, "code", "code").collect()
+    assert {r.place for r in rows if r.code == "HOT"} == {"x"}
+    assert [r.place for r in rows if r.id == 9999] == [None]
     assert len(rows) == 2000 + 1 + sum(1 for i in range(2000) if i % 2 == 0 and i % 7 == 1)
 
 
