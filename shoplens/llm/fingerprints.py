@@ -96,7 +96,8 @@ def with_next(docs: DataFrame, describe, schema: str) -> DataFrame:
     firsts = keyed.groupBy("range").agg(F.min("place").alias("place")).orderBy("range").collect()
     before = spark.createDataFrame(
         [(r.place, firsts[i - 1]["range"]) for i, r in enumerate(firsts)], "place long, before int")
-    dealt = (keyed.join(before, "place", "left")
+    # One row per range, at most as many as shuffle partitions; joined without moving texts.
+    dealt = (keyed.join(F.broadcast(before), "place", "left")
              .select("doc_id", "text", "place", F.explode(F.expr(
                  "filter(array(struct(range, false AS ahead), struct(before AS range, true AS ahead)),"
                  " r -> r.range IS NOT NULL)")).alias("r"))
