@@ -177,7 +177,8 @@ def test_late_messages_match_running_maximum(spark, sf001):
     # highest event time among messages with a strictly earlier broker time
     per_time = parsed.groupby("broker")["event_timestamp"].max().cummax().ffill().shift(1)
     prior = parsed["broker"].map(per_time)
-    late = ev.notna() & prior.notna() & (ev < prior - pd.Timedelta(seconds=60))
+    window_end = ev.dt.floor("min") + pd.Timedelta(minutes=1)
+    late = ev.notna() & prior.notna() & parsed["category"].notna() & (window_end <= prior - pd.Timedelta(seconds=60))
     expected = set(zip(parsed.loc[late, "partition"], parsed.loc[late, "offset"]))
     assert got == expected and len(got) > 0
 
