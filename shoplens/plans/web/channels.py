@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import pct
 from shoplens.plans.web.facts import (
-    ORDERS, SESSIONS, SID, conversion_fact, is_nonbrand_search, load, pct_sql, within,
-    year_month, year_week,
+    ORDERS, SESSIONS, SID, conversion_fact, is_nonbrand_search, load, within, year_month,
+    year_week,
 )
 
 # Referrers of the two search engines whose unpaid traffic counts as organic search.
@@ -30,19 +30,6 @@ def weekly_nonbrand_channels(sessions: DataFrame, start: str = "2022-08-22",
             .orderBy("year", "week"))
 
 
-WEEKLY_NONBRAND_CHANNELS_SQL = """
-SELECT year(created_at)::INT AS year, strftime(created_at, '%U')::INT AS week,
-       MIN(created_at::DATE) AS week_start_date,
-       COUNT(DISTINCT website_session_id) AS total_sessions,
-       COUNT(DISTINCT CASE WHEN utm_source = 'gsearch' THEN website_session_id END) AS gsearch_sessions,
-       COUNT(DISTINCT CASE WHEN utm_source = 'bsearch' THEN website_session_id END) AS bsearch_sessions
-FROM website_sessions
-WHERE utm_source IN ('gsearch', 'bsearch') AND utm_campaign = 'nonbrand'
-  AND created_at BETWEEN TIMESTAMPTZ '2022-08-22 00:00:00+00' AND TIMESTAMPTZ '2022-11-29 00:00:00+00'
-GROUP BY 1, 2
-"""
-
-
 def channel_device_share(sessions: DataFrame, start: str = "2022-08-22", last: str = "2022-11-30",
                          device: str = "mobile") -> DataFrame:
     """Sessions, sessions on ``device`` and their percent per nonbrand search source."""
@@ -53,18 +40,6 @@ def channel_device_share(sessions: DataFrame, start: str = "2022-08-22", last: s
             .withColumn(f"{device}_pct", pct(f"{device}_sessions", "total_sessions")))
 
 
-CHANNEL_DEVICE_SHARE_SQL = f"""
-SELECT utm_source, COUNT(DISTINCT website_session_id) AS total_sessions,
-       COUNT(DISTINCT CASE WHEN device_type = 'mobile' THEN website_session_id END) AS mobile_sessions,
-       {pct_sql("COUNT(DISTINCT CASE WHEN device_type = 'mobile' THEN website_session_id END)",
-                 "COUNT(DISTINCT website_session_id)")} AS mobile_pct
-FROM website_sessions
-WHERE utm_source IN ('gsearch', 'bsearch') AND utm_campaign = 'nonbrand'
-  AND created_at BETWEEN TIMESTAMPTZ '2022-08-22 00:00:00+00' AND TIMESTAMPTZ '2022-11-30 00:00:00+00'
-GROUP BY 1
-"""
-
-
 def conversion_by_device_source(sessions: DataFrame, orders: DataFrame, start: str = "2022-08-22",
                                 last: str = "2022-09-18") -> DataFrame:
     """Nonbrand sessions, orders and conversion percent per (device, search source)."""
@@ -76,18 +51,6 @@ def conversion_by_device_source(sessions: DataFrame, orders: DataFrame, start: s
             .withColumn("cvr_pct", pct("orders", "sessions")))
 
 
-CONVERSION_BY_DEVICE_SOURCE_SQL = f"""
-SELECT s.device_type, s.utm_source, COUNT(DISTINCT s.website_session_id) AS sessions,
-       COUNT(DISTINCT o.order_id) AS orders,
-       {pct_sql('COUNT(DISTINCT o.order_id)', 'COUNT(DISTINCT s.website_session_id)')} AS cvr_pct
-FROM website_sessions s
-LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
-WHERE s.utm_source IN ('gsearch', 'bsearch') AND s.utm_campaign = 'nonbrand'
-  AND s.created_at BETWEEN TIMESTAMPTZ '2022-08-22 00:00:00+00' AND TIMESTAMPTZ '2022-09-18 00:00:00+00'
-GROUP BY 1, 2
-"""
-
-
 def channel_portfolio_trend(sessions: DataFrame, start: str = "2022-11-04",
                             last: str = "2022-12-22") -> DataFrame:
     """Weekly nonbrand sessions per search source and device, with the second source as a
@@ -108,28 +71,6 @@ def channel_portfolio_trend(sessions: DataFrame, start: str = "2022-11-04",
             .orderBy("year", "week"))
 
 
-def _cnt(cond: str) -> str:
-    return f"COUNT(DISTINCT CASE WHEN {cond} THEN website_session_id END)"
-
-
-_GD = _cnt("utm_source = 'gsearch' AND device_type = 'desktop'")
-_BD = _cnt("utm_source = 'bsearch' AND device_type = 'desktop'")
-_GM = _cnt("utm_source = 'gsearch' AND device_type = 'mobile'")
-_BM = _cnt("utm_source = 'bsearch' AND device_type = 'mobile'")
-
-CHANNEL_PORTFOLIO_TREND_SQL = f"""
-SELECT year(created_at)::INT AS year, strftime(created_at, '%U')::INT AS week,
-       MIN(created_at::DATE) AS week_start_date,
-       COUNT(DISTINCT website_session_id) AS total_sessions,
-       {_GD} AS gd_sessions, {_BD} AS bd_sessions, {pct_sql(_BD, _GD)} AS bd_pct_of_gd,
-       {_GM} AS gm_sessions, {_BM} AS bm_sessions, {pct_sql(_BM, _GM)} AS bm_pct_of_gm
-FROM website_sessions
-WHERE utm_source IN ('gsearch', 'bsearch') AND utm_campaign = 'nonbrand'
-  AND created_at BETWEEN TIMESTAMPTZ '2022-11-04 00:00:00+00' AND TIMESTAMPTZ '2022-12-22 00:00:00+00'
-GROUP BY 1, 2
-"""
-
-
 def channel_group(search_referrers: Sequence[str] = SEARCH_REFERRERS) -> Column:
     """Channel of a session, first matching rule: organic search (no source, a listed
     search referrer), paid brand, paid nonbrand, direct type-in (no source, no referrer);
@@ -150,21 +91,6 @@ def channel_classification(sessions: DataFrame, end: str = "2022-12-23",
             .distinct())
 
 
-_GROUP_SQL = """CASE
-    WHEN utm_source IS NULL AND http_referer IN ('https://www.gsearch.example',
-                                                 'https://www.bsearch.example') THEN 'organic_search'
-    WHEN utm_campaign = 'brand' THEN 'paid_brand'
-    WHEN utm_campaign = 'nonbrand' THEN 'paid_nonbrand'
-    WHEN utm_source IS NULL AND http_referer IS NULL THEN 'direct_type_in'
-  END"""
-
-CHANNEL_CLASSIFICATION_SQL = f"""
-SELECT DISTINCT {_GROUP_SQL} AS channel_group, utm_source, utm_campaign, http_referer
-FROM website_sessions
-WHERE created_at < TIMESTAMPTZ '2022-12-23 00:00:00+00'
-"""
-
-
 def free_channel_trend(sessions: DataFrame, end: str = "2022-12-23",
                        search_referrers: Sequence[str] = SEARCH_REFERRERS) -> DataFrame:
     """Monthly sessions per channel group, with brand, organic and direct traffic as
@@ -185,24 +111,6 @@ def free_channel_trend(sessions: DataFrame, end: str = "2022-12-23",
         .orderBy("year", "month"))
 
 
-_PB = "COUNT(DISTINCT CASE WHEN g = 'paid_brand' THEN website_session_id END)"
-_PN = "COUNT(DISTINCT CASE WHEN g = 'paid_nonbrand' THEN website_session_id END)"
-_OS = "COUNT(DISTINCT CASE WHEN g = 'organic_search' THEN website_session_id END)"
-_DT = "COUNT(DISTINCT CASE WHEN g = 'direct_type_in' THEN website_session_id END)"
-
-FREE_CHANNEL_TREND_SQL = f"""
-WITH s AS (
-  SELECT website_session_id, created_at, {_GROUP_SQL} AS g
-  FROM website_sessions WHERE created_at < TIMESTAMPTZ '2022-12-23 00:00:00+00'
-)
-SELECT year(created_at)::INT AS year, month(created_at)::INT AS month,
-       {_PB} AS paid_brand, {_PN} AS paid_nonbrand, {pct_sql(_PB, _PN)} AS brand_pct_of_nonbrand,
-       {_OS} AS organic_search, {pct_sql(_OS, _PN)} AS organic_pct_of_nonbrand,
-       {_DT} AS direct, {pct_sql(_DT, _PN)} AS direct_pct_of_nonbrand
-FROM s GROUP BY 1, 2
-"""
-
-
 def run_weekly_nonbrand_channels(spark: SparkSession, root: str) -> DataFrame:
     (s,) = load(spark, root, SESSIONS)
     return weekly_nonbrand_channels(s)

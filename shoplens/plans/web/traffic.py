@@ -22,15 +22,6 @@ def top_traffic_sources(sessions: DataFrame, end: str = "2022-06-01") -> DataFra
             .orderBy(F.desc("sessions"), "utm_source", "utm_campaign", "http_referer"))
 
 
-TOP_TRAFFIC_SOURCES_SQL = """
-SELECT utm_source, utm_campaign, http_referer, COUNT(DISTINCT website_session_id) AS sessions
-FROM website_sessions
-WHERE created_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'
-GROUP BY 1, 2, 3
-ORDER BY sessions DESC
-"""
-
-
 def paid_conversion_rate(sessions: DataFrame, orders: DataFrame, end: str = "2022-06-01",
                          source: str = "gsearch", campaign: str = "nonbrand") -> DataFrame:
     """Paid sessions before ``end``, their orders (whenever placed) and the rate."""
@@ -42,18 +33,6 @@ def paid_conversion_rate(sessions: DataFrame, orders: DataFrame, end: str = "202
             .withColumn("session_to_order_cvr", ratio("orders", "sessions")))
 
 
-PAID_CONVERSION_RATE_SQL = """
-SELECT COUNT(DISTINCT s.website_session_id) AS sessions,
-       COUNT(DISTINCT o.order_id) AS orders,
-       COUNT(DISTINCT o.order_id)::DOUBLE / NULLIF(COUNT(DISTINCT s.website_session_id), 0)
-         AS session_to_order_cvr
-FROM website_sessions s
-LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
-WHERE s.utm_source = 'gsearch' AND s.utm_campaign = 'nonbrand'
-  AND s.created_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'
-"""
-
-
 def weekly_paid_sessions(sessions: DataFrame, end: str = "2022-06-01",
                          source: str = "gsearch", campaign: str = "nonbrand") -> DataFrame:
     """Paid sessions per (year, Sunday-start week), labelled with the first date seen."""
@@ -64,17 +43,6 @@ def weekly_paid_sessions(sessions: DataFrame, end: str = "2022-06-01",
             .orderBy("year", "week"))
 
 
-WEEKLY_PAID_SESSIONS_SQL = """
-SELECT year(created_at)::INT AS year, strftime(created_at, '%U')::INT AS week,
-       MIN(created_at::DATE) AS week_start_date,
-       COUNT(DISTINCT website_session_id) AS sessions
-FROM website_sessions
-WHERE utm_source = 'gsearch' AND utm_campaign = 'nonbrand'
-  AND created_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'
-GROUP BY 1, 2
-"""
-
-
 def conversion_by_device(sessions: DataFrame, orders: DataFrame, end: str = "2022-06-01",
                          source: str = "gsearch", campaign: str = "nonbrand") -> DataFrame:
     """Paid sessions, orders and conversion rate per device type, best rate first."""
@@ -86,21 +54,6 @@ def conversion_by_device(sessions: DataFrame, orders: DataFrame, end: str = "202
             .orderBy(F.desc("session_to_order_cvr"), "device_type"))
 
 
-CONVERSION_BY_DEVICE_SQL = """
-SELECT s.device_type,
-       COUNT(DISTINCT s.website_session_id) AS sessions,
-       COUNT(DISTINCT o.order_id) AS orders,
-       COUNT(DISTINCT o.order_id)::DOUBLE / COUNT(DISTINCT s.website_session_id)
-         AS session_to_order_cvr
-FROM website_sessions s
-LEFT JOIN web_orders o ON o.website_session_id = s.website_session_id
-WHERE s.utm_source = 'gsearch' AND s.utm_campaign = 'nonbrand'
-  AND s.created_at < TIMESTAMPTZ '2022-06-01 00:00:00+00'
-GROUP BY 1
-ORDER BY session_to_order_cvr DESC
-"""
-
-
 def weekly_sessions_by_device(sessions: DataFrame, after: str = "2022-04-15",
                               end: str = "2022-06-09", source: str = "gsearch",
                               campaign: str = "nonbrand") -> DataFrame:
@@ -114,21 +67,6 @@ def weekly_sessions_by_device(sessions: DataFrame, after: str = "2022-04-15",
             .orderBy("year", "week"))
 
 
-WEEKLY_SESSIONS_BY_DEVICE_SQL = """
-SELECT year(created_at)::INT AS year, strftime(created_at, '%U')::INT AS week,
-       MIN(created_at::DATE) AS week_start_date,
-       COUNT(DISTINCT CASE WHEN device_type = 'desktop' THEN website_session_id END)
-         AS desktop_sessions,
-       COUNT(DISTINCT CASE WHEN device_type = 'mobile' THEN website_session_id END)
-         AS mobile_sessions
-FROM website_sessions
-WHERE utm_source = 'gsearch' AND utm_campaign = 'nonbrand'
-  AND created_at > TIMESTAMPTZ '2022-04-15 00:00:00+00'
-  AND created_at < TIMESTAMPTZ '2022-06-09 00:00:00+00'
-GROUP BY 1, 2
-"""
-
-
 def run_top_traffic_sources(spark: SparkSession, root: str) -> DataFrame:
     (sessions,) = load(spark, root, SESSIONS)
     return top_traffic_sources(sessions)

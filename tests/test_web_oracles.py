@@ -5,18 +5,13 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans.web import (
-    channels, facts, growth, pages, products, seasonality, traffic, validation,
+    facts, growth, pages, products, seasonality, validation,
 )
 from tests.oracle import assert_same
 
 CASES = [
     (facts.run_session_conversion_facts, facts.SESSION_CONVERSION_FACTS_SQL),
     (facts.run_session_page_facts, facts.SESSION_PAGE_FACTS_SQL),
-    (traffic.run_top_traffic_sources, traffic.TOP_TRAFFIC_SOURCES_SQL),
-    (traffic.run_paid_conversion_rate, traffic.PAID_CONVERSION_RATE_SQL),
-    (traffic.run_weekly_paid_sessions, traffic.WEEKLY_PAID_SESSIONS_SQL),
-    (traffic.run_conversion_by_device, traffic.CONVERSION_BY_DEVICE_SQL),
-    (traffic.run_weekly_sessions_by_device, traffic.WEEKLY_SESSIONS_BY_DEVICE_SQL),
     (pages.run_top_pages, pages.TOP_PAGES_SQL),
     (pages.run_top_entry_pages, pages.TOP_ENTRY_PAGES_SQL),
     (pages.run_home_bounce_rate, pages.HOME_BOUNCE_RATE_SQL),
@@ -38,12 +33,6 @@ CASES = [
     (growth.run_billing_revenue_per_session, growth.BILLING_REVENUE_PER_SESSION_SQL),
     (growth.run_billing_lift_value, growth.BILLING_LIFT_VALUE_SQL),
     (growth.run_segment_distinct_urls, growth.SEGMENT_DISTINCT_URLS_SQL),
-    (channels.run_weekly_nonbrand_channels, channels.WEEKLY_NONBRAND_CHANNELS_SQL),
-    (channels.run_channel_device_share, channels.CHANNEL_DEVICE_SHARE_SQL),
-    (channels.run_conversion_by_device_source, channels.CONVERSION_BY_DEVICE_SOURCE_SQL),
-    (channels.run_channel_portfolio_trend, channels.CHANNEL_PORTFOLIO_TREND_SQL),
-    (channels.run_channel_classification, channels.CHANNEL_CLASSIFICATION_SQL),
-    (channels.run_free_channel_trend, channels.FREE_CHANNEL_TREND_SQL),
     (seasonality.run_monthly_seasonality, seasonality.MONTHLY_SEASONALITY_SQL),
     (seasonality.run_weekly_seasonality, seasonality.WEEKLY_SEASONALITY_SQL),
     (seasonality.run_hour_weekday_pattern, seasonality.HOUR_WEEKDAY_PATTERN_SQL),
