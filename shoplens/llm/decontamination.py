@@ -28,7 +28,7 @@ class _Hashes(dict):
     """The hash of each word, kept while the number of different words stays bounded."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 20:
+        if len(self) >= 1 << 17:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word)
         return value

@@ -13,8 +13,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: space but never spans from a word into the white space after it.
 SAFE_SPACE = re.compile(r"(?<=\S) ")
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
-#: Encoded words kept per task process; beyond it the cache starts anew.
-CACHE_WORDS = 1 << 21
+#: Encoded words kept per task process before the cache starts anew; the words before that
+#: stay at hand until it is full again, so frequent ones are never encoded twice.
+CACHE_WORDS = 1 << 18
 
 
 class _Words(dict):
@@ -22,11 +23,15 @@ class _Words(dict):
 
     def __init__(self, encode, lead: str):
         super().__init__()
-        self.encode, self.lead = encode, lead
+        self.encode, self.lead, self.older = encode, lead, {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
+            self.older = dict(self)
             self.clear()
+        if word in self.older:
+            self[word] = ids = self.older[word]
+            return ids
         core = word.rstrip("!\"#$%&()*+,-./:;<=>?@[]^_`{|}~")
         if core != word and core.isalpha() and "<" not in word:
             ids = self[core] + self.encode(word[len(core):])  # letters and punctuation never share a token
