@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 #: Characters scored at a time, which bounds the memory very long texts need.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 SPACE = 32
 
 
@@ -62,6 +62,19 @@ def _pieces(text: str) -> Iterator[str]:
     return (text[i:i + CHUNK] for i in range(0, len(text), CHUNK))
 
 
+def _chunks(texts: Iterable[str]) -> Iterator[list[np.ndarray]]:
+    """The code points of texts, in lists of about :data:`CHUNK` characters."""
+    parts, held = [], 0
+    for piece in (p for text in texts for p in _pieces(text)):
+        parts.append(_codes(piece)[0])
+        held += len(parts[-1])
+        if held >= CHUNK:
+            yield parts
+            parts, held = [], 0
+    if parts:
+        yield parts
+
+
 def train(docs: DataFrame, buckets: int = 1 << 16, max_n: int = 3, smoothing: float = 0.5) -> LanguageModel:
     """Learn a model from all rows of ``docs (text, lang)`` whose ``lang`` and ``text`` are not NULL.
 
@@ -71,12 +84,11 @@ def train(docs: DataFrame, buckets: int = 1 << 16, max_n: int = 3, smoothing: fl
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch.text, batch.lang):
+            for lang, texts in batch.groupby("lang").text:
                 total = counts.setdefault(lang, np.zeros(buckets + 1, np.int64))
-                total[buckets] += 1
-                for piece in _pieces(text):
-                    codes, _ = _padded([_codes(piece)[0]], max_n)
-                    for ids in _buckets(codes, max_n, buckets):
+                total[buckets] += len(texts)
+                for parts in _chunks(texts):
+                    for ids in _buckets(_padded(parts, max_n)[0], max_n, buckets):
                         total[:buckets] += np.bincount(ids, minlength=buckets)
         for lang, total in counts.items():
             seen = np.flatnonzero(total)
