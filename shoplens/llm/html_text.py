@@ -152,7 +152,8 @@ def _main_element(root: Node) -> Node:
 
     The least density on the path from that holder up to the body is the threshold: an
     element that holds the path is widened to when it is marked as the article, or when
-    another of its parts is at least as dense as the holder itself.
+    another of its parts reaches the threshold. Links lower a part's density but don't
+    rule it out.
     """
     nodes = _measure(root)
     holders = [n for n in nodes if n.tag in HOLDERS and n.chars] or [root]
@@ -165,8 +166,7 @@ def _main_element(root: Node) -> Node:
     for i, outer in enumerate(path):
         inner = path[i - 1] if i else best
         beside = [p for p in outer.parts if isinstance(p, Node) and not p.dropped and p is not inner]
-        if outer.tag in ("article", "main") or any(
-                p.density >= max(threshold, best.density) and not p.link_chars for p in beside):
+        if outer.tag in ("article", "main") or any(p.density >= threshold for p in beside):
             best = outer
     return best
 

@@ -129,5 +129,14 @@ def test_main_text_of_a_page():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_main_text_in_sections_without_an_article():
+    first, second = (f"<p>{word * 80}" * 6 for word in ("abcd ", "efg "))
+    links = "<ul>" + "<li><a href=x>another page of this site</a>" * 15 + "</ul>"
+    for link in ("", "<a href=x>source</a>"):
+        page = f"<body><div><section>{first}</section><section>{second}{link}</section></div><div>{links}</div>"
+        text = html_text.main_text(page)
+        assert text.count("abcd") == text.count("efg") == 480 and "another page" not in text
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(token_files.default_tokenizer())
