@@ -17,12 +17,16 @@ DROPPED = frozenset("head script style noscript template iframe object svg canva
                     "form button select textarea dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in an element's class, id or role that mark page furniture.
+#: Names in an element's class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notices paywall popup promo promoted promotion recommended related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that only place or shape what a longer name is about, as in ``site-footer`` or ``ad-slot``.
+PLACING = frozenset(
+    "area bar block bottom box button buttons container content form global group inner item items left links list "
+    "main outer page panel post primary right secondary section site slot top unit wrap wrapper".split())
 #: Start tags that end an open element: those they end, and those that shield it.
 ENDS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
         "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -49,6 +53,7 @@ class Node:
     tag: str
     parent: Node | None = None
     dropped: bool = False
+    doubtful: bool = False  # dropped, unless it turns out to hold the article
     parts: list = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -57,6 +62,17 @@ class Node:
     density: float = 0.0
     density_sum: float = 0.0
     in_article: bool = False
+    in_link: bool = False
+
+
+def _is_furniture(attrs: str) -> bool:
+    """Whether a whole name is about furniture; ``has-sidebar`` or ``share-price`` are about something else."""
+    for _, value in NAMING.findall(attrs):
+        for name in value.lower().split():
+            words = {w for w in NAME.findall(name) if not w[0].isdigit()} - PLACING
+            if words and words <= FURNITURE:
+                return True
+    return False
 
 
 class _Builder:
@@ -64,7 +80,7 @@ class _Builder:
 
     def __init__(self, html: str):
         self.root = self.open = Node("html")
-        self.has_body, at = False, 0
+        self.has_body, self.doubtful, at = False, [], 0
         while match := MARKUP.search(html, at):
             self._text(html[at:match.start()])
             at = match.end()
@@ -77,6 +93,8 @@ class _Builder:
                     end = RAW[tag].search(html, at)
                     at = end.start() if end else len(html)
         self._text(html[at:])
+        if self.doubtful:
+            self._keep_article()
 
     def _text(self, data: str) -> None:
         if data:
@@ -91,13 +109,38 @@ class _Builder:
             if tag in ENDS:
                 self._close(*ENDS[tag])
         dropped = tag in DROPPED or tag == "header" and not self.open.in_article
+        doubtful = tag == "form"
         if attrs and not dropped and tag not in NEVER_FURNITURE:
-            dropped = any(w in FURNITURE for _, value in NAMING.findall(attrs) for w in NAME.findall(value.lower()))
-        node = Node(tag, self.open, dropped, in_article=self.open.in_article or tag in ("article", "main"))
+            dropped = doubtful = _is_furniture(attrs)
+        node = Node(tag, self.open, dropped, doubtful, in_article=self.open.in_article or tag in ("article", "main"),
+                    in_link=self.open.in_link or tag == "a")
+        if doubtful:
+            self.doubtful.append(node)
         self.open.parts.append(node)
         if tag not in VOID:
             self.open = node
 
+    def _keep_article(self) -> None:
+        """Keep doubtful elements that hold the page's only articles, or its text.
+
+        A form is the page itself when it holds most of the text outside links. Reader comments
+        can be longer than the article, so other elements must leave no such text without them.
+        """
+        marked = any(n.tag in ("article", "main") for n in _postorder(self.root))
+        text, articles = {}, set()
+        for node in _postorder(self.root, doubtful=True):
+            inside = [p for p in node.parts if isinstance(p, Node)]
+            text[node] = 0 if node.tag == "a" else (sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+                                                    + sum(text.get(p, 0) for p in inside))
+            if node.tag in ("article", "main") or any(p in articles for p in inside):
+                articles.add(node)
+        for node in self.doubtful:
+            if node in articles and not marked or node.tag == "form" and text.get(node, 0) * 2 > text[self.root]:
+                node.dropped = False
+        if not any(isinstance(p, str) and p.strip() for n in _postorder(self.root) if not n.in_link for p in n.parts):
+            for node in self.doubtful:
+                node.dropped = False
+
     def _end(self, tag: str) -> None:
         if tag not in VOID and tag not in ("html", "body"):
             self._close(frozenset([tag]), NOTHING if tag in HOLDERS else HOLDERS)
@@ -113,13 +156,16 @@ class _Builder:
             self.open = node.parent
 
 
-def _postorder(root: Node) -> list[Node]:
-    """The elements that aren't dropped, children before parents; deep pages need no recursion."""
+def _postorder(root: Node, doubtful: bool = False) -> list[Node]:
+    """The elements that aren't dropped, children before parents; deep pages need no recursion.
+
+    With ``doubtful``, those that may yet turn out to hold the article are among them.
+    """
     order, todo = [], [root]
     while todo:
         node = todo.pop()
         order.append(node)
-        todo += [p for p in node.parts if isinstance(p, Node) and not p.dropped]
+        todo += [p for p in node.parts if isinstance(p, Node) and (not p.dropped or doubtful and p.doubtful)]
     return order[::-1]
 
 
@@ -199,7 +245,8 @@ def main_text(html: str | None) -> str:
     """The article of a page as text, one line per block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
-    comments are cut off by their element or its class, id or role. Of what is left, every
+    comments are cut off by their element or its class, id or role, unless a form or an element
+    so named holds the page's only article or its text. Of what is left, every
     element gets a density, its characters per tag, lowered by links, and the element whose
     children's densities sum up to most is the article. Broken markup is repaired as
     browsers do for left-out end tags. NULL, empty and text-free pages give an empty string.

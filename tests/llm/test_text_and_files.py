@@ -138,5 +138,19 @@ def test_main_text_in_sections_without_an_article():
         assert text.count("abcd") == text.count("efg") == 480 and "another page" not in text
 
 
+def test_main_text_inside_wrappers_named_like_furniture():
+    text, other = "A paragraph of the article. " * 20, "Reader comment. " * 60
+    for start, end in (("<div class='page has-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"),
+                       ("<form action=x>", "</form>"), ("<div class=widget>", "</div>")):
+        for tag in ("article", "div"):
+            page = f"<body><nav>Menu</nav>{start}<{tag}><p>{text}</{tag}>{end}<footer>Contact</footer>"
+            assert html_text.main_text(page) == text.strip(), (start, tag)
+    for name in ("comments", "comment-list", "widget-2 site-footer", "ad-slot"):
+        page = f"<body><div><p>{text}</div><div class='{name}'><p>{other}</div>"
+        assert html_text.main_text(page) == text.strip(), name
+    teaser = f"<div class=related><article><p>{other}</article></div>"
+    assert html_text.main_text(f"<body><article><p>{text}</article>{teaser}") == text.strip()
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(token_files.default_tokenizer())
