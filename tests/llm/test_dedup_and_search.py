@@ -115,6 +115,15 @@ def test_repeated_passages_with_edits(spark, odd_docs, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_separate_passages_of_one_pair_are_all_found(spark):
+    rng = random.Random(8)
+    first, second = words(rng, 60), words(rng, 60)
+    docs = [" ".join([first, words(rng, 60), second]) for _ in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    near = {(r.doc_id, round(r.start / 60), r.other_id, round(r.other_start / 60)) for r in found.collect()}
+    assert near == {(0, 0, 1, 0), (0, 2, 1, 2), (1, 0, 0, 0), (1, 2, 0, 2)}
+
+
 def test_chains_are_the_best_collinear_ones():
     rng = np.random.default_rng(2)
     for _ in range(30):
