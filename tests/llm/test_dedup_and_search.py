@@ -111,10 +111,28 @@ def test_repeated_passages_with_edits(spark, odd_docs, no_docs):
     row = next(r for r in found if r.doc_id == 1)
     assert (row.start, row.words, row.other_start) == (9, 81, 100) and row.matched >= 77
     got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(odd_docs).collect()}
-    assert got == {(5, 7), (6, 5), (6, 7), (7, 5)}  # each against the first and the last that has it
+    assert got == {(5, 6), (5, 7), (6, 5), (6, 7), (7, 5)}  # each version once, and its last copy
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_passages_with_a_fifth_replaced_or_parts_in_other_documents(spark):
+    rng = random.Random(9)
+    docs, expected = [], set()
+    for n in [*range(50, 100, 2)] * 2:
+        passage = words(rng, n).split()
+        edited = list(passage)
+        for i in rng.sample(range(1, n - 1), n // 5):
+            edited[i] = f"replaced{i}"
+        expected |= {(len(docs), len(docs) + 1), (len(docs) + 1, len(docs))}
+        docs += [" ".join([words(rng, 30), *p, words(rng, 30)]) for p in (passage, edited)]
+    passage, n = words(rng, 60).split(), len(docs)
+    for part in (passage[:30], passage[30:], passage, passage, passage[30:], passage[:30]):
+        docs.append(" ".join([words(rng, 40), *part, words(rng, 40)]))
+    expected |= {(n + 2, n + 3), (n + 3, n + 2)}
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert {(r.doc_id, r.other_id) for r in found.collect()} == expected
+
+
 def test_separate_passages_of_one_pair_are_all_found(spark):
     rng = random.Random(8)
     first, second = words(rng, 60), words(rng, 60)
