@@ -129,7 +129,8 @@ def count_masks(spark: SparkSession, path: str, labels: DataFrame, checkpoint: s
     docs = spark.read.parquet(path)
     entries = max(64, docs.count() // TEXTS_PER_ENTRY)
     files = max(1, -(-len(docs.inputFiles()) // micro_batches))
-    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(path)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # streams take a single file only by a pattern
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(pattern)
     rows = masked(stream, labels, entries)
     changes = (rows.mapInPandas(combined, rows.schema).groupBy("entry")
                .applyInPandasWithState(revise, "part string, mask int, n long", "texts binary", "update",
