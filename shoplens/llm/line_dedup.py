@@ -136,7 +136,9 @@ def without_repeats(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         return pd.Series([None if k is None else kept_lines(t, k) for t, k in zip(text, keep)], dtype="object")
 
     ids = F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")
-    joined = with_version(docs).join(bitmaps.select(ids, "version", "n_dropped", "keep"), DOCUMENT, "left")
+    # Bitmaps grow with the documents, so both are shuffled by document at every size.
+    found = bitmaps.select(ids, "version", "n_dropped", "keep").hint("merge")
+    joined = with_version(docs).join(found, DOCUMENT, "left")
     losing = F.when(F.col("keep").isNotNull(), F.col("text"))  # other texts needn't go to Python
     newlines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     return joined.select(original_id(), F.coalesce(shortened(losing, "keep"), "text").alias("text"),
