@@ -91,6 +91,34 @@ def channel_classification(sessions: DataFrame, end: str = "2022-12-23",
             .distinct())
 
 
+def order_channel_attribution(sessions: DataFrame, orders: DataFrame,
+                              search_referrers: Sequence[str] = SEARCH_REFERRERS) -> DataFrame:
+    """Orders and revenue credited to the channel of each user's first visit, and to that of
+    the visit that ordered.
+
+    One row per channel with credit; sessions that no channel rule covers form the NULL
+    channel. Orders without a known session are left out. Orders are summed per user before
+    they meet the first visits, so the joins are one-to-one.
+    """
+    visits = sessions.select(SID, "user_id", "created_at", channel_group(search_referrers).alias("channel_group"))
+    credit = orders.groupBy(SID).agg(F.count("*").alias("orders"), F.sum("price_usd").alias("revenue_usd"))
+    last = visits.join(credit, SID).select("user_id", "channel_group", "orders", "revenue_usd")
+    first = visits.groupBy("user_id").agg(
+        F.min_by("channel_group", F.struct("created_at", SID)).alias("channel_group"))
+    buyers = last.groupBy("user_id").agg(F.sum("orders").alias("orders"), F.sum("revenue_usd").alias("revenue_usd"))
+
+    def touches(df: DataFrame, touch: str) -> DataFrame:
+        return df.select("channel_group", F.lit(touch).alias("touch"), "orders", "revenue_usd")
+
+    def total(touch: str, amount: str) -> Column:
+        return F.sum(F.when(F.col("touch") == touch, F.col(amount)))
+
+    columns = [column for touch in ("first", "last") for column in (
+        F.coalesce(total(touch, "orders"), F.lit(0)).alias(f"{touch}_touch_orders"),
+        total(touch, "revenue_usd").cast("decimal(22,2)").alias(f"{touch}_touch_revenue_usd"))]
+    return touches(first.join(buyers, "user_id"), "first").union(touches(last, "last")).groupBy("channel_group").agg(*columns)
+
+
 def free_channel_trend(sessions: DataFrame, end: str = "2022-12-23",
                        search_referrers: Sequence[str] = SEARCH_REFERRERS) -> DataFrame:
     """Monthly sessions per channel group, with brand, organic and direct traffic as
@@ -139,3 +167,7 @@ def run_channel_classification(spark: SparkSession, root: str) -> DataFrame:
 def run_free_channel_trend(spark: SparkSession, root: str) -> DataFrame:
     (s,) = load(spark, root, SESSIONS)
     return free_channel_trend(s)
+
+
+def run_order_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return order_channel_attribution(*load(spark, root, SESSIONS, ORDERS))

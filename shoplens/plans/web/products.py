@@ -370,6 +370,25 @@ GROUP BY 1, 2
 """
 
 
+def cross_sell_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per primary product and further product bought with it: the orders of the primary
+    product, those with the further product and their share, and the further items' revenue.
+
+    An order counts once per further product, however many of its items it has.
+    """
+    further = (items.filter(F.col("is_primary_item") == 0)
+               .groupBy("order_id", F.col("product_id").alias("cross_sell_product_id"))
+               .agg(F.sum("price_usd").alias("revenue")))
+    pairs = (orders.select("order_id", "primary_product_id").join(further, "order_id")
+             .groupBy("primary_product_id", "cross_sell_product_id")
+             .agg(F.count("*").alias("cross_sell_orders"), F.sum("revenue").alias("revenue")))
+    primary = orders.groupBy("primary_product_id").agg(F.count("*").alias("primary_orders"))
+    return pairs.join(primary, "primary_product_id").select(
+        "primary_product_id", "cross_sell_product_id", "primary_orders", "cross_sell_orders",
+        ratio("cross_sell_orders", "primary_orders").alias("cross_sell_rate"),
+        F.col("revenue").cast("decimal(22,2)").alias("cross_sell_revenue_usd"))
+
+
 def run_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     (o,) = load(spark, root, ORDERS)
     return monthly_sales(o)
@@ -408,3 +427,7 @@ def run_portfolio_expansion(spark: SparkSession, root: str) -> DataFrame:
 def run_product_refund_rates(spark: SparkSession, root: str) -> DataFrame:
     i, r = load(spark, root, ITEMS, REFUNDS)
     return product_refund_rates(i, r)
+
+
+def run_cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return cross_sell_pairs(*load(spark, root, ORDERS, ITEMS))
