@@ -21,6 +21,7 @@ from shoplens.operators.skew import salted_join
 from shoplens.session import work_dir
 from shoplens.sources.messages import as_binary, publish_messages
 from shoplens.sources.tables import read_table
+from shoplens.streaming.keyed_table import KeyedTable
 
 # The nine fields of a transaction message.
 TRANSACTION_SCHEMA = T.StructType([
@@ -35,9 +36,14 @@ TRANSACTION_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
 ])
 FIELDS = [f.name for f in TRANSACTION_SCHEMA.fields]
+# How a message is read: text fields keep their JSON type until it is checked.
+MESSAGE_ITEM = T.StructType([
+    *[T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+      for f in TRANSACTION_SCHEMA.fields],
+    T.StructField("checksum", T.LongType())])
 KEY = ("window_start", "window_end", "category")
-METRIC_COLUMNS = ("window_start", "window_end", "category", "total_sales", "avg_price",
-                  "total_quantity", "num_transactions")
+METRICS_SCHEMA = ("window_start timestamp, window_end timestamp, category string, total_sales double, "
+                  "avg_price double, total_quantity long, num_transactions long")
 
 
 def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
@@ -46,24 +52,22 @@ def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offs
     A value that is not one JSON object gives NULL in every field; a field that is
     missing, null or of the wrong JSON type is NULL on its own. Other fields are ignored.
     """
-    text = F.col("value").cast("string")
-    # Read as the items of an array: more than one object, or text after it, is then no
-    # single object, while white space around it is harmless.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(TRANSACTION_SCHEMA),
-                        {"allowNonNumericNumbers": "false"})
-    document = F.try_parse_json(text)
+    text, checksum = F.col("value").cast("string"), F.crc32("value")
+    # The value is read as the first item of an array whose second one is its checksum, so
+    # that more than one object, or anything after it, does not pass for a single object.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]")),
+                        T.ArrayType(MESSAGE_ITEM), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(items) == 2) & (items[1]["checksum"] == checksum)
+    rows = raw.select(*keep, F.when(whole, items[0]).alias("__t"))
 
     def field(f: T.StructField) -> Column:
         value = F.col(f"__t.{f.name}")
-        if isinstance(f.dataType, T.StringType):  # from_json also turns other values into text
-            kind = F.schema_of_variant(F.try_variant_get("__v", f"$.{f.name}", "variant"))
-            value = F.when(kind == "STRING", value)
+        if isinstance(f.dataType, T.StringType):  # other JSON types must not turn into text
+            value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
         return value.alias(f.name)
 
-    rows = raw.select(*keep, F.when(F.size(items) == 1, items[0]).alias("__t"), document.alias("__v"))
-    return rows.select(
-        *keep, *[field(f) for f in TRANSACTION_SCHEMA.fields],
-        F.timestamp_seconds(F.col("__t.timestamp")).alias("event_timestamp"))
+    return rows.select(*keep, *[field(f) for f in TRANSACTION_SCHEMA.fields],
+                       F.timestamp_seconds("__t.timestamp").alias("event_timestamp"))
 
 
 def with_lateness(parsed: DataFrame, delay: str = "1 minute") -> DataFrame:
@@ -90,29 +94,9 @@ def sales_windows_batch(messages: DataFrame, size: str = "1 minute") -> DataFram
     return windowed_sales(parse_transactions(messages), size)
 
 
-class KeyedTable:
-    """A Parquet table keyed by some columns, written one micro-batch at a time.
-
-    Each batch lands in its own ``batch_id`` partition, overwritten if the batch is
-    replayed; readers keep, per key, the row of the latest batch. Writing a batch is
-    therefore idempotent and a key written again is replaced.
-    """
-
-    def __init__(self, path: str, keys: Sequence[str] = KEY):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
-        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("__v"))
-        return latest.select(*self.keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+def metrics_table(path: str) -> KeyedTable:
+    """The stored window metrics, one row per window and category."""
+    return KeyedTable(path, KEY, METRICS_SCHEMA)
 
 
 def console_writer(batch: DataFrame, batch_id: int) -> None:
@@ -123,12 +107,6 @@ def console_writer(batch: DataFrame, batch_id: int) -> None:
         print(*row, sep="\t")
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """Messages the watermark has dropped, over the progress reports the query still keeps."""
-    return sum(operator["numRowsDroppedByWatermark"]
-               for progress in query.recentProgress for operator in progress["stateOperators"])
-
-
 def batch_sink(writers: Sequence[Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
     """One ``foreachBatch`` function calling every writer on the same cached batch; empty
     batches are skipped."""
@@ -172,11 +150,10 @@ def sales_stream_pipeline(messages: DataFrame, writers: Sequence[Callable[[DataF
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def late_messages(messages: DataFrame, delay_seconds: int = 60, window_seconds: int = 60,
-                  rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Messages the streaming job drops as late: those whose window had closed, because it
-    ended at least ``delay_seconds`` before the highest event time of any message with an
-    earlier broker timestamp. Messages without a category belong to no window.
+def with_highest_event(messages: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Decoded messages with the highest event time, in microseconds, of any message with an
+    earlier broker timestamp (``__prior``) and with the same one (``__same``); ``__e`` is
+    their own.
 
     Messages are first reduced to one row per broker timestamp (partial aggregation
     absorbs bursts). The running maximum over those unique timestamps is computed per
@@ -188,27 +165,69 @@ def late_messages(messages: DataFrame, delay_seconds: int = 60, window_seconds:
                                 keep=("partition", "offset", "broker_timestamp"))
     base = (parsed.withColumn("__t", F.unix_micros(F.col("broker_timestamp")))
             .withColumn("__e", F.unix_micros(F.col("event_timestamp"))))
-    per_time = base.groupBy("__t").agg(F.max("__e").alias("__tmax"))
+    per_time = base.groupBy("__t").agg(F.max("__e").alias("__same"))
     keyed = with_even_ranges(per_time, "__t", "__b", rows_per_bucket)
     inside = Window.partitionBy("__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = keyed.groupBy("__b").agg(F.max("__tmax").alias("__bmax"))
+    per_bucket = keyed.groupBy("__b").agg(F.max("__same").alias("__bmax"))
     # One row per bucket: the prefix maximum over earlier buckets runs on a small table.
     carried = per_bucket.select(
         "__b", F.max("__bmax").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
         .alias("__carry"))
     prior = (keyed.join(F.broadcast(carried), "__b", "left")
-             .select("__t", F.greatest(F.max("__tmax").over(inside), F.col("__carry")).alias("__prior")))
-    joined = salted_join(base, prior, ["__t"], salt_by=["partition", "offset"], how="left")
+             .select("__t", "__same", F.greatest(F.max("__same").over(inside), F.col("__carry")).alias("__prior")))
+    return salted_join(base, prior, ["__t"], salt_by=["partition", "offset"], how="left")
+
+
+def late_messages(messages: DataFrame, delay_seconds: int = 60, window_seconds: int = 60,
+                  rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Messages the streaming job drops as late: those whose window had closed, because it
+    ended at least ``delay_seconds`` before the highest event time of any message with an
+    earlier broker timestamp. Messages without a category belong to no window."""
     size = window_seconds * 1_000_000
     window_end = (F.floor(F.col("__e") / size) + 1) * size
-    out = joined.filter(F.col("category").isNotNull()
-                        & (window_end <= F.col("__prior") - F.lit(delay_seconds * 1_000_000)))
+    out = with_highest_event(messages, rows_per_bucket).filter(
+        F.col("category").isNotNull() & (window_end <= F.col("__prior") - F.lit(delay_seconds * 1_000_000)))
     return out.select(
         "partition", "offset", "broker_timestamp", "event_timestamp",
         "category", F.timestamp_micros("__prior").alias("max_prior_event_timestamp"),
         ((F.col("__prior") - F.col("__e")) / F.lit(1_000_000.0)).alias("seconds_behind"))
 
 
+def pending_messages(spark: SparkSession, checkpoint: str) -> int:
+    """Messages in windows that the streaming job still keeps open, from its stored state."""
+    state = spark.read.format("statestore").load(checkpoint).select("value.*")
+    counts = state.toDF(*map(str, range(len(state.columns))))  # the number of messages comes last
+    return counts.agg(F.sum(counts.columns[-1])).first()[0] or 0
+
+
+def stream_accounting(messages: DataFrame, windows: DataFrame, checkpoint: str,
+                      delay_seconds: int = 60) -> DataFrame:
+    """What became of every message that the streaming job has read to its end.
+
+    ``messages`` is what it read, in any order, ``windows`` its stored result and
+    ``checkpoint`` its own. One row: ``messages_read``, ``unusable`` (no event time or no
+    category), ``counted`` in stored windows, ``dropped_late`` because their window was final,
+    and ``pending`` in windows still open.
+
+    The stream reports late groups, not messages, and forgets them when it restarts. Late
+    messages are therefore those usable ones that are neither stored nor pending. That number
+    must fit the messages: the job fails if more are missing than were ever ``delay_seconds``
+    behind the highest event time, or if some were counted twice.
+    """
+    spark = messages.sparkSession
+    usable = F.col("event_timestamp").isNotNull() & F.col("category").isNotNull()
+    behind = F.col("__e") < F.greatest("__prior", "__same") - delay_seconds * 1_000_000
+    read, good, late = with_highest_event(messages).agg(
+        F.count("*"), F.count_if(usable), F.count_if(usable & behind)).first()
+    counted = windows.agg(F.sum("num_transactions")).first()[0] or 0
+    pending = pending_messages(spark, checkpoint) if read else 0
+    dropped = good - counted - pending
+    if not 0 <= dropped <= late:
+        raise RuntimeError(f"{dropped} messages are neither stored nor pending, but 0 to {late} can have been late")
+    return spark.createDataFrame([(read, read - good, counted, dropped, pending)],
+                                 "messages_read long, unusable long, counted long, dropped_late long, pending long")
+
+
 def encode_messages(records: DataFrame, key: str = "transaction_id",
                     keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Transaction records as keyed messages: the key is the transaction id as text and

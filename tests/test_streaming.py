@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.sources.messages import MESSAGE_SCHEMA, read_message_stream
+from shoplens.streaming.keyed_table import KeyedTable
 from shoplens.streaming.sales import (
-    KeyedTable, encode_messages, parse_transactions, sales_stream_pipeline, sales_windows_batch,
-    upsert_accumulate,
+    encode_messages, metrics_table, parse_transactions, sales_stream_pipeline, sales_windows_batch,
+    stream_accounting, upsert_accumulate,
 )
 
 
@@ -41,6 +42,15 @@ def test_parse_keeps_good_fields_and_nulls_bad_ones(spark):
     assert rows[2].transaction_id is None
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    # made-up values: more than one object, other quotes, repeated fields and wrong types
+    values = {'{"category": "home"}]': None, "{'category': 'home'}": None, '{"category": "a"},{"category": "b"}': None,
+              '{"category": "a"} x': None, '{"category": "a", "price": NaN}': None, "null": None, "": None, "[1]": None,
+              ' {"category": "a", "note": 1, "note": 2} ': "a", '{"category": 5}': None, '{"category": "\\u00e9]"}': "\u00e9]"}
+    got = parse_transactions(_messages(spark, list(values))).orderBy("offset").collect()
+    assert [r.category for r in got] == list(values.values())
+
+
 def test_window_totals(spark):
     df = _messages(spark, [
         {"transaction_id": 1, "timestamp": 5, "category": "home", "price": 367.42, "quantity": 2},
@@ -71,7 +81,7 @@ def test_stream_drops_late_rows_and_emits_closed_windows(spark):
             target = os.path.join(topic, f"{i:03d}-{j}.parquet")
             os.rename(os.path.join(path, f), target)
             os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
-    table = KeyedTable(os.path.join(base, "out"))
+    table = metrics_table(os.path.join(base, "out"))
     stream = read_message_stream(spark, "files", path=topic)
     q = sales_stream_pipeline(stream, [table.write], os.path.join(base, "ckpt"), trigger={"availableNow": True})
     q.awaitTermination()
@@ -91,6 +101,26 @@ def test_keyed_table_replaces_a_replayed_batch(spark):
     assert sorted(table.read(spark).collect()) == [(1, 10.0), (2, 25.0)]
 
 
+def test_merged_table_survives_replays_and_half_a_merge(spark):
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t"), ["k"], "k int, v double")
+    assert table.read(spark).collect() == [] and table.merge(spark) is None
+    batches = [spark.createDataFrame([(b, 1.0), (b + 1, float(b))], "k int, v double") for b in range(5)]
+    expected = [(0, 1.0), (1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0), (5, 4.0)]
+    for i, batch in enumerate(batches):
+        table.write(batch, i)
+    before, files = table.read(spark), table.files(spark)
+    table.merge(spark)
+    assert table.files(spark) == 1 < files
+    assert sorted(before.collect()) == sorted(table.read(spark).collect()) == expected  # old readers finish too
+    table.write(batches[0], 0)  # an old batch must not replace the newer row of key 1
+    assert sorted(table.read(spark).collect()) == expected
+    os.makedirs(f"{table.path}/generation=2")  # as left by a merge that stopped
+    table.write(spark.createDataFrame([(9, 9.0)], "k int, v double"), 5)
+    assert sorted(table.read(spark).collect()) == [*expected, (9, 9.0)]
+    table.merge(spark)
+    assert table.files(spark) == 1 and sorted(table.read(spark).collect()) == [*expected, (9, 9.0)]
+
+
 def test_additive_merge_is_not_replay_safe(spark):
     schema = ("window_start timestamp, window_end timestamp, category string, total_sales double, "
               "avg_price double, total_quantity long, num_transactions long")
@@ -130,7 +160,7 @@ def _write_topic_file(spark, base, topic, i, rows):
 
 
 def _run(spark, topic, out, ckpt):
-    table = KeyedTable(out)
+    table = metrics_table(out)
     q = sales_stream_pipeline(read_message_stream(spark, "files", path=topic), [table.write], ckpt,
                               trigger={"availableNow": True})
     q.awaitTermination()
@@ -163,6 +193,30 @@ def test_restart_resumes_without_loss_or_duplicate_keys(spark):
     assert first.read(spark).count() > 0
 
 
+def test_every_message_is_accounted_for_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="accounts-")
+    topic, out, checkpoint = (os.path.join(base, name) for name in ("topic", "out", "ckpt"))
+    os.makedirs(topic)
+
+    def write(i, *seconds):
+        rows = [(b"k", json.dumps({"timestamp": s, "category": "home"} if s else {"category": "home"}).encode(), "sales",
+                 0, 10 * i + n, dt.datetime(2024, 1, 1, 0, i), 0) for n, s in enumerate(seconds)]
+        _write_topic_file(spark, base, topic, i, rows)
+
+    def accounts():
+        windows = _run(spark, topic, out, checkpoint).read(spark)
+        return tuple(stream_accounting(spark.read.parquet(topic), windows, checkpoint).first())
+
+    write(0, 10, 20, None)
+    write(1, 400)
+    assert accounts() == (4, 1, 2, 0, 1)
+    write(2, 15, 16, 17, None, 401)  # three messages of one closed window
+    write(3, 700)
+    assert accounts() == (10, 2, 4, 3, 1) == accounts()
+    with pytest.raises(RuntimeError, match="neither stored nor pending"):
+        stream_accounting(spark.read.parquet(topic), metrics_table(f"{base}/none").read(spark), checkpoint)
+
+
 def test_late_messages_match_running_maximum(spark, sf001):
     import pandas as pd
 
