@@ -13,31 +13,28 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: space but never spans from a word into the white space after it.
 SAFE_SPACE = re.compile(r"(?<=\S) ")
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
-#: Encoded words kept per task process before the cache starts anew; the words before that
-#: stay at hand until it is full again, so frequent ones are never encoded twice.
-CACHE_WORDS = 1 << 18
+#: Encoded words kept per task process. The first ones stay, which include the frequent ones.
+CACHE_WORDS = 1 << 19
+#: Longer words, such as whole texts without spaces, are rare and would fill the memory.
+LONGEST_KEPT = 32
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
 
 class _Words(dict):
     """Token bytes by word, encoded when first asked for. ``lead`` goes before each word."""
 
-    def __init__(self, encode, lead: str):
+    def __init__(self, encode, lead: str, tails: _Words | None = None):
         super().__init__()
-        self.encode, self.lead, self.older = encode, lead, {}
+        self.encode, self.lead, self.tails = encode, lead, tails
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.older = dict(self)
-            self.clear()
-        if word in self.older:
-            self[word] = ids = self.older[word]
-            return ids
-        core = word.rstrip("!\"#$%&()*+,-./:;<=>?@[]^_`{|}~")
-        if core != word and core.isalpha() and "<" not in word:
-            ids = self[core] + self.encode(word[len(core):])  # letters and punctuation never share a token
-        else:
-            ids = self.encode(self.lead + word)
-        self[word] = ids
+        if self.tails is not None:
+            core = word.rstrip(PUNCTUATION)
+            if core != word and core.isalpha() and "<" not in word:
+                return self[core] + self.tails[word[len(core):]]  # letters and punctuation never share a token
+        ids = self.encode(self.lead + word)
+        if len(word) <= LONGEST_KEPT and len(self) < CACHE_WORDS:
+            self[word] = ids
         return ids
 
 
@@ -55,7 +52,8 @@ class TextEncoder:
         pre = self.tokenizer.pre_tokenizer
         self.by_word = (isinstance(pre, ByteLevel) and self.tokenizer.normalizer is None
                         and not pre.add_prefix_space and pre.use_regex)
-        self.first, self.later = _Words(self._whole, ""), _Words(self._whole, " ")
+        tails = _Words(self._whole, "")
+        self.first, self.later = _Words(self._whole, "", tails), _Words(self._whole, " ", tails)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
