@@ -91,7 +91,13 @@ def _numeric_long(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]
 
 
 def numeric_summary(tables: dict[str, DataFrame], approx_accuracy: int | None = None) -> DataFrame:
-    return profile.describe_values(_numeric_long(tables), ["table_name", "column_name"], approx_accuracy)
+    """Statistics of every numeric column; one without values has a count of 0."""
+    key = ["table_name", "column_name"]
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(name, c) for name, df in tables.items() for c in profile.numeric_columns(df)]
+    found = profile.describe_values(_numeric_long(tables), key, approx_accuracy)
+    return (spark.createDataFrame(columns, "table_name string, column_name string")
+            .join(found, key, "left").fillna(0, ["count"]))
 
 
 def categorical_summary(tables: dict[str, DataFrame]) -> DataFrame:

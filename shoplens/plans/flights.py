@@ -8,12 +8,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.dimension import join_dimension
-from shoplens.sources.files import read_headerless_csv, read_json_records, write_json, write_parquet
+from shoplens.sources.files import (
+    folder_names, read_headerless_csv, read_json_records, write_json, write_parquet,
+)
 from shoplens.sources.tables import read_table
 
 # Positional columns of the airport list, in file order.
@@ -240,6 +242,38 @@ def land_raw(records: DataFrame, path: str) -> None:
     write_json(records.filter(F.col("error").isNull()).drop("error"), path)
 
 
+def flight_day() -> Column:
+    """UTC date of the landing for arrivals and of the take-off for departures."""
+    seconds = F.when(F.col("direction") == ARRIVAL, F.col("lastSeen")).otherwise(F.col("firstSeen"))
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+
+def merge_flight_day(fetched: DataFrame, path: str, day: str) -> None:
+    """Add the fetched flights of one day to the history at ``path``, each different record once.
+
+    Records are the same only if all fields are equal. The day's folder is replaced as a
+    whole once its rows are written; other days are not touched. So a day can run again, days
+    can run in any order or side by side, and a run that fails leaves the history as it was.
+    """
+    spark, name = fetched.sparkSession, f"flight_day={day}"
+    records = fetched.where(flight_day() == F.lit(day).cast("date"))
+    if name in folder_names(spark, path):
+        records = records.unionByName(spark.read.schema(records.schema).parquet(f"{path}/{name}"))
+    (records.distinct().withColumn("flight_day", F.lit(day)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("flight_day").parquet(path))
+
+
+def flight_history(spark: SparkSession, path: str) -> DataFrame:
+    """All flights of the history, with their ``flight_day`` first."""
+    schema = T.StructType([*FLIGHT_SCHEMA.fields, T.StructField("direction", T.StringType()),
+                           T.StructField("flight_day", T.DateType())])
+    rows = spark.read.schema(schema).parquet(path) if folder_names(spark, path) else spark.createDataFrame([], schema)
+    return rows.select("flight_day", "icao24", "firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport",
+                       "callsign", "estDepartureAirportHorizDistance", "estDepartureAirportVertDistance",
+                       "estArrivalAirportHorizDistance", "estArrivalAirportVertDistance",
+                       "departureAirportCandidatesCount", "arrivalAirportCandidatesCount", "direction")
+
+
 AIRPORT_CLEANING_SQL = """
 SELECT _c0 AS ID, _c1 AS Airport_Name, _c2 AS City, _c3 AS Country, _c4 AS IATA_Code,
        _c5 AS Airport_Code, _c6 AS Latitude, _c7 AS Longitude, _c8 AS Altitude

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import sunday_week
+from shoplens.session import work_dir
+from shoplens.sources.files import extract_files
 from shoplens.sources.tables import read_table
 
 SID = "website_session_id"
@@ -169,3 +171,9 @@ def session_conversion_facts(sessions: DataFrame, orders: DataFrame) -> DataFram
 def run_session_conversion_facts(spark: SparkSession, root: str) -> DataFrame:
     sessions, orders = load(spark, root, SESSIONS, ORDERS)
     return session_conversion_facts(sessions, orders)
+
+
+def run_shop_table_extract_files(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the pageviews into a table of the cluster, in slices of their ids."""
+    return extract_files(spark, f"{root}/{PAGEVIEWS}.parquet", PVID, f"{PAGEVIEWS}_extract",
+                         f"{work_dir(spark, 'extract')}/{PAGEVIEWS}")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.files import folder_names, make_folder
+
 #: The folder, beside those of batches, that holds the merged rows of earlier generations.
 MERGED = -1
 
@@ -48,7 +50,7 @@ class KeyedTable:
         if not generations:
             return
         following = max(generations) + 1
-        self._folder(spark, f"generation={following}", create=True)  # writers go there from now on
+        make_folder(spark, f"{self.path}/generation={following}")  # writers go there from now on
         rows = self._latest(spark).persist()
         self._store(rows.repartition(max(1, -(-rows.count() // rows_per_file))), following, MERGED)
         rows.unpersist()
@@ -68,7 +70,7 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
     def _rows(self, spark: SparkSession) -> DataFrame:
-        parts = {g: self._folder(spark, f"generation={g}") for g in self._generations(spark)}
+        parts = {g: folder_names(spark, f"{self.path}/generation={g}") for g in self._generations(spark)}
         merged = max((g for g, names in parts.items() if f"part={MERGED}" in names), default=0)
         current = [f"{self.path}/generation={g}" for g, names in parts.items()
                    if g >= merged and any(name.startswith("part=") for name in names)]
@@ -77,13 +79,4 @@ class KeyedTable:
         return spark.read.option("basePath", self.path).parquet(*current).drop("generation", "part")
 
     def _generations(self, spark: SparkSession) -> list[int]:
-        names = self._folder(spark, "")
-        return sorted(int(n.partition("=")[2]) for n in names if n.startswith("generation="))
-
-    def _folder(self, spark: SparkSession, name: str, create: bool = False) -> list[str]:
-        """The names in a folder of the table; none if it doesn't exist."""
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if create:
-            system.mkdirs(path)
-        return [f.getPath().getName() for f in system.listStatus(path)] if system.exists(path) else []
+        return sorted(int(n.partition("=")[2]) for n in folder_names(spark, self.path) if n.startswith("generation="))

@@ -4,6 +4,7 @@ file-to-warehouse pipeline on inputs written by the test."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,24 @@ def test_slice_ingest_reports_failures_when_asked(spark):
 
 def test_inputs_folder_is_configured():
     assert os.path.isdir(data_dir("sf0.01"))
+
+
+def test_history_takes_each_record_once_in_any_order(spark):
+    def record(icao24, first, last, direction, callsign="AB1     "):
+        return (icao24, first, None, last, "HOME", callsign, None, None, 1, 2, 0, 1, direction)
+
+    day = 86_400
+    first = record("a", day - 5, day + 5, "arrival")  # lands on the second day
+    same_plane = record("a", day - 5, day + 5, "arrival", "AB1")
+    departure = record("b", day - 5, day + 5, "departure")  # leaves on the first day
+    schema = FL.FLIGHT_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", direction string"
+    fetched = spark.createDataFrame([first, first, same_plane, departure], schema)
+    path = tempfile.mkdtemp(prefix="history-") + "/h"
+    assert FL.flight_history(spark, path).count() == 0
+    for date in ("1970-01-02", "1970-01-01", "1970-01-02"):
+        FL.merge_flight_day(fetched, path, date)
+    FL.merge_flight_day(spark.createDataFrame([first, record("c", 1, day, "arrival")], schema), path, "1970-01-02")
+    FL.merge_flight_day(fetched.limit(0), path, "1970-01-01")
+    got = sorted((str(r.flight_day), r.icao24, r.callsign) for r in FL.flight_history(spark, path).collect())
+    assert got == [("1970-01-01", "b", "AB1     "), ("1970-01-02", "a", "AB1"), ("1970-01-02", "a", "AB1     "),
+                   ("1970-01-02", "c", "AB1     ")]
