@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 #: Word positions a seed reads (1) and ignores (0). Any 13 words with up to two of them
 #: replaced still match one of these masks somewhere.
 MASKS = ("1111011", "111001011")
+#: Items with fewer words than this have masks of their own.
+SHORT = 13
 #: Words of benchmark text that are sent to every task at a time.
 BLOCK_WORDS = 1_000_000
 #: Document words whose seeds are hashed at a time.
@@ -45,12 +47,23 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(_hashes().__getitem__, words), np.uint64, len(words))
 
 
-def _seeds(words: np.ndarray, mask: int) -> np.ndarray:
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks whose seeds find an item of so many words with up to a fifth of them replaced.
+
+    Short items are found as a whole: masks of their length share out its words, one mask more
+    than words can be replaced, so one of them reads only equal words.
+    """
+    if n_words >= SHORT:
+        return MASKS
+    shares = n_words // 5 + 1
+    return tuple("".join("01"[i % shares == share] for i in range(n_words)) for share in range(shares if n_words else 0))
+
+
+def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the words that a mask reads at each position where it fits."""
-    places = [i for i, c in enumerate(MASKS[mask]) if c == "1"]
-    n = max(0, len(words) - len(MASKS[mask]) + 1)
-    value = np.full(n, mask + 1, np.uint64)
-    for i in places:
+    n = max(0, len(words) - len(mask) + 1)
+    value = np.full(n, int(f"1{mask}", 2), np.uint64)
+    for i in (i for i, c in enumerate(mask) if c == "1"):
         value = (value ^ words[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(29)
     return value
@@ -62,6 +75,7 @@ class SeedIndex:
 
     item_ids: list[int | None]
     items: list[np.ndarray]
+    masks: tuple[str, ...]
     hashes: np.ndarray
     item: np.ndarray
     position: np.ndarray
@@ -69,14 +83,15 @@ class SeedIndex:
 
     @classmethod
     def of(cls, ids: list[int | None], items: list[np.ndarray]) -> SeedIndex:
-        found = [(s, i) for i, words in enumerate(items) for m in range(len(MASKS)) for s in [_seeds(words, m)]]
+        found = [(_seeds(words, m), i) for i, words in enumerate(items) for m in masks_for(len(words))]
+        masks = tuple(sorted({m for words in items for m in masks_for(len(words))}))
         hashes = np.concatenate([s for s, _ in found] or [np.zeros(0, np.uint64)])
         item = np.repeat([i for _, i in found], [len(s) for s, _ in found]).astype(np.int64)
         position = np.concatenate([np.arange(len(s)) for s, _ in found] or [np.zeros(0, np.int64)])
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(ids, items, hashes[order], item[order], position[order], seen)
+        return cls(ids, items, masks, hashes[order], item[order], position[order], seen)
 
     def overlaps(self, text: str | None, min_words: int, min_match: float) -> list[tuple]:
         """``(item_id, start, words, matched)`` of the longest overlap with each item in the text."""
@@ -93,9 +108,8 @@ class SeedIndex:
         """Items with a shared seed, and how far they are shifted against the text."""
         found = set()
         for at in range(0, len(words), CHUNK):
-            part = words[at:at + CHUNK + max(map(len, MASKS)) - 1]
-            for mask in range(len(MASKS)):
-                seeds = _seeds(part, mask)
+            for mask in self.masks:
+                seeds = _seeds(words[at:at + CHUNK + len(mask) - 1], mask)
                 hits = np.flatnonzero(self.seen[seeds >> np.uint64(64 - FILTER_BITS)])
                 low = np.searchsorted(self.hashes, seeds[hits], "left")
                 high = np.searchsorted(self.hashes, seeds[hits], "right")
@@ -150,8 +164,7 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     item are compared word by word at that alignment. An overlap counts when it is at least
     ``min_words`` words long, or the whole of a shorter item, and at least ``min_match`` of
     its words are the same. The longest overlap per document and item is returned, with its
-    first word's position in the text. Items under seven words are too short for a seed and
-    never match. The benchmark reaches the tasks in blocks of bounded size, with one pass
+    first word's position in the text. The benchmark reaches the tasks in blocks of bounded size, with one pass
     over the documents each. NULL and empty texts on either side match nothing; repeated
     rows repeat their results.
     """

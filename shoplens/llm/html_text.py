@@ -23,6 +23,9 @@ FURNITURE = frozenset(
     "complementary contentinfo cookie cookies consent disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notices paywall popup promo promoted promotion recommended related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that mark reader comments, also by an id inside an article.
+READERS = frozenset("comment comments disqus replies".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Words that only place or shape what a longer name is about, as in ``site-footer`` or ``ad-slot``.
 PLACING = frozenset(
     "area bar block bottom box button buttons container content form global group inner item items left links list "
@@ -36,7 +39,7 @@ SHIELDS, PARAGRAPH, NOTHING = HOLDERS | {"li"}, frozenset(["p"]), frozenset()
 NEVER_FURNITURE = frozenset(["body", "article", "main"])
 NAME = re.compile(r"[^\W_]+")
 #: The attributes that name what an element is for.
-NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("|'|)(.*?)(?:\1|$)(?=[\s/>]|$)""", re.I | re.S)
+NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("|'|)(.*?)(?:\2|$)(?=[\s/>]|$)""", re.I | re.S)
 #: A comment, a declaration, a tag, or a tag with a quote that never ends.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>"""
@@ -65,12 +68,16 @@ class Node:
     in_link: bool = False
 
 
-def _is_furniture(attrs: str) -> bool:
-    """Whether a whole name is about furniture; ``has-sidebar`` or ``share-price`` are about something else."""
-    for _, value in NAMING.findall(attrs):
+def _is_furniture(attrs: str, part_of_article: bool) -> bool:
+    """Whether a whole name is about furniture; ``has-sidebar`` or ``share-price`` are about something else.
+
+    The id of an article's part is a place to link to and may name any topic.
+    """
+    for attribute, _, value in NAMING.findall(attrs):
+        names = READERS if part_of_article and attribute.lower() == "id" else FURNITURE
         for name in value.lower().split():
             words = {w for w in NAME.findall(name) if not w[0].isdigit()} - PLACING
-            if words and words <= FURNITURE:
+            if words and words <= names:
                 return True
     return False
 
@@ -110,8 +117,8 @@ class _Builder:
                 self._close(*ENDS[tag])
         dropped = tag in DROPPED or tag == "header" and not self.open.in_article
         doubtful = tag == "form"
-        if attrs and not dropped and tag not in NEVER_FURNITURE:
-            dropped = doubtful = _is_furniture(attrs)
+        if attrs and not dropped and tag not in NEVER_FURNITURE and tag not in HEADINGS:
+            dropped = doubtful = _is_furniture(attrs, tag == "section" and self.open.in_article)
         node = Node(tag, self.open, dropped, doubtful, in_article=self.open.in_article or tag in ("article", "main"),
                     in_link=self.open.in_link or tag == "a")
         if doubtful:
@@ -194,26 +201,41 @@ def _measure(root: Node) -> list[Node]:
 
 
 def _main_element(root: Node) -> Node:
-    """The holder with the largest density sum, or one around it.
+    """The holder with the largest density sum, or one around it, without what doesn't belong.
 
     The least density on the path from that holder up to the body is the threshold: an
     element that holds the path is widened to when it is marked as the article, or when
-    another of its parts reaches the threshold. Links lower a part's density but don't
-    rule it out.
+    another of its parts reaches the threshold. It is also widened to for headings and
+    paragraphs right before the text, such as a headline, which come without their neighbours.
+    Parts that are mostly links never count and are left out.
     """
     nodes = _measure(root)
     holders = [n for n in nodes if n.tag in HOLDERS and n.chars] or [root]
-    best = max(reversed(holders), key=lambda n: n.density_sum)
+    best = inner = max(reversed(holders), key=lambda n: n.density_sum)
     path, node = [], best
     while node.parent:
         node = node.parent
         path.append(node)
     threshold = min([best.density, *(n.density for n in path if n.tag != "html")])
-    for i, outer in enumerate(path):
-        inner = path[i - 1] if i else best
+    passed = []  # parts beside the text in elements that were not widened to
+    for outer in path:
         beside = [p for p in outer.parts if isinstance(p, Node) and not p.dropped and p is not inner]
-        if outer.tag in ("article", "main") or any(p.density >= threshold for p in beside):
-            best = outer
+        own = [p for p in beside if p.link_chars * 2 <= p.chars]
+        before = {id(p) for p in outer.parts[:next(i for i, p in enumerate(outer.parts) if p is inner)]}
+        lead = [p for p in own if id(p) in before and p.chars and (p.tag in HEADINGS or p.tag == "p")]
+        inner = outer
+        passed += beside
+        if outer.tag in ("article", "main"):
+            left_out = []
+        elif any(p.density >= threshold for p in own):
+            left_out = [p for p in passed if p.link_chars * 2 > p.chars]
+        elif lead:
+            left_out = [p for p in passed if p not in lead]
+        else:
+            continue
+        for part in left_out:
+            part.dropped = part.tag not in INLINE
+        best, passed = outer, []
     return best
 
 

@@ -119,11 +119,13 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epo
                   seed: int = 7) -> DataFrame:
     """The documents of the mix: repeated by epoch, left out, or cut where a source's budget ends.
 
-    Needs ``doc_id``, ``text`` and ``source`` and returns the columns of ``docs``. At most
-    one document per source is shortened, to the words that complete the budget; an
-    ``n_chars`` column then follows the text. Texts without words take no part.
+    Needs ``doc_id``, ``text`` and ``source`` and returns the columns of ``docs``, whatever
+    their names. At most one document per source is shortened, to the words that complete the
+    budget; an ``n_chars`` column then follows the text. Texts without words take no part.
+    Repeated rows count each. Rows that share an id, or have none, are taken together, and at
+    the cut each is shortened in proportion to its words.
     """
-    sized = docs.withColumn("size", word_count("text"))
+    sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"), F.struct("*").alias("row"))
     cuts = mixing_cuts(saved(sized.select("doc_id", "source", "size"), "mix-sizes"), weights, max_epochs, seed)
     taken = with_taken_words(sized, cuts, seed).where("taken > 0")
     copies = taken.withColumn("copy", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")))
@@ -131,10 +133,11 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epo
     pieces = F.split("text", r"(?<=[ \t-\r])(?=[^ \t-\r])")  # each word with the white space after it
     starts_blank = F.col("text").rlike(r"\A[ \t-\r]").cast("int")
     cut = F.concat_ws("", F.slice(pieces, F.lit(1), (words + starts_blank).cast("int")))
-    mixed = copies.withColumn("text", F.when(words == F.col("size"), F.col("text")).otherwise(cut))
+    text = F.when(words == F.col("size"), F.col("text")).otherwise(cut)
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(docs.columns)
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return copies.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def run_source_mixing(spark: SparkSession, root: str) -> DataFrame:

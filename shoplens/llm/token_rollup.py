@@ -46,9 +46,14 @@ def commit_batch(changes: DataFrame, path: str, batch_id: int) -> None:
 
     The changes are summed per key, by partial sums before the shuffle, so one large source
     is no burden. The sums replace whatever the same ``batch_id`` wrote before: a batch that
-    is sent again, or again after a failure half way, counts once. Batches commute, so they
-    may arrive in any order. NULL keys are keys like any other and NULL counts are 0.
+    is sent again, or again after a failure half way, counts once, and one that is sent again
+    empty counts nothing. Batches commute, so they may arrive in any order. NULL keys are keys
+    like any other and NULL counts are 0.
     """
+    # A row of zeros makes sure that an earlier version of the batch is replaced.
+    nothing = changes.sparkSession.createDataFrame([(None, None, None, 0, 0)],
+                                                   "source string, lang string, tokenizer string, sign int, n_tokens long")
+    changes = changes.select(*KEYS, "sign", "n_tokens").union(nothing)
     delta = changes.groupBy(*KEYS).agg(F.sum("sign").cast("long").alias("n_docs"),
                                        F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).alias("n_tokens"))
     (delta.coalesce(1).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")

@@ -82,17 +82,30 @@ def test_masks_match_thirteen_words_with_two_replaced():
         assert any(not {p + i for i in m} & set(replaced) for m in masks for p in range(13 - m[-1]))
 
 
+@pytest.mark.parametrize("n", range(1, 30))
+def test_items_of_any_length_match_with_a_fifth_replaced(n):
+    rng = random.Random(n)
+    item = [f"w{i}" for i in range(n)]
+    index = decontamination.SeedIndex.of([7], [decontamination.word_hashes(" ".join(item))])
+    inner = range(1, n - 1)  # replaced words at an end only shorten the passage
+    for replaced in [(), *(rng.sample(inner, min(n // 5, 2)) for _ in range(40 if n > 4 else 0))]:
+        text = " ".join(["x"] * 3 + ["other" if i in replaced else w for i, w in enumerate(item)] + ["y"])
+        assert index.overlaps(text, 13, 0.8) == [(7, 3, n, n - len(replaced))], replaced
+    if n > 1:
+        assert index.overlaps(" ".join(item[:n // 2]), 13, 0.8) == [] or n // 2 >= 13
+
+
 def test_benchmark_passages(spark, odd_docs, no_docs):
     rng = random.Random(3)
     items = [words(rng, 20), words(rng, 9), "too short", None, ""]
     changed = items[0].split()
     changed[4] = changed[11] = "other"
     docs = [words(rng, 300) + " " + items[0].upper() + ", " + words(rng, 9), words(rng, 5) + "\n" + " ".join(changed),
-            items[1], " ".join(items[0].split()[:8]) + " " + words(rng, 50), words(rng, 400), None, ""]
+            items[1], " ".join(items[0].split()[:8]) + " " + words(rng, 50), words(rng, 400), None, "", "So Too short!"]
     docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {tuple(r) for r in decontamination.contaminated_spans(docs, benchmark).collect()}
-    assert found == {(0, 0, 300, 20, 20), (1, 0, 5, 20, 18), (2, 1, 0, 9, 9)}
+    assert found == {(0, 0, 300, 20, 20), (1, 0, 5, 20, 18), (2, 1, 0, 9, 9), (7, 2, 1, 2, 2)}
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert [len(b.items) for b in decontamination.benchmark_blocks(benchmark, 10)] == [1, 1, 3]

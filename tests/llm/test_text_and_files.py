@@ -9,6 +9,7 @@ import zipfile
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import html_text, language_id, mixing, token_files, token_rollup, warc_archives
@@ -61,6 +62,9 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert mixed.select(mixing.word_count("text").alias("n")).groupBy().sum("n").first()[0] == sum(r.taken for r in taken)
     assert mixing.mix_documents(odd_docs).columns == odd_docs.columns
     assert mixing.mix_documents(no_docs).count() == 0
+    names = ["size", "copy", "taken", "target", "source_size", "epochs", "cut_key", "cut_id", "row", "key"]
+    named = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    assert all(r[n] == f"{n} {r.doc_id}" for r in mixing.mix_documents(named).collect() for n in names)
 
 
 def test_encoder_equals_whole_text_encoding():
@@ -94,6 +98,10 @@ def test_rollup_batches_are_idempotent(spark):
     token_rollup.commit_batch(token_rollup.revisions(counts.where("doc_id = 1"), newer), path, 3)
     assert {tuple(r) for r in token_rollup.totals(spark, path).collect()} == {
         ("a", "en", "v2", 1, 12), (None, None, "v1", 1, 0)}
+    token_rollup.commit_batch(token_rollup.inserts(counts.limit(0)), path, 1)  # sent again, now empty
+    token_rollup.commit_batch(token_rollup.inserts(counts.limit(0)), path, 2)
+    assert {tuple(r) for r in token_rollup.totals(spark, path).collect()} == {
+        ("a", "en", "v1", -1, -10), ("a", "en", "v2", 1, 12)}
 
 
 def test_archives_round_trip(spark):
@@ -152,5 +160,21 @@ def test_main_text_inside_wrappers_named_like_furniture():
     assert html_text.main_text(f"<body><article><p>{text}</article>{teaser}") == text.strip()
 
 
+def test_chapters_named_like_furniture_stay_in_the_article():
+    text = "A paragraph of the article. " * 20
+    page = (f"<article><h2 id=search>Search</h2><p>{text}<h2 class=related>Related</h2><section id=social><p>{text}"
+            f"</section><section id=comments><p>Nice. </section></article>")
+    assert html_text.main_text(page) == f"Search\n{text.strip()}\nRelated\n{text.strip()}"
+
+
+def test_headline_stays_and_link_lists_go():
+    text, links = "A paragraph of the article. " * 20, "<ul>" + "<li><a href=x>another page here</a> </li>" * 12 + "</ul>"
+    body = f"<div><p>{text}<p>{text}</div>"
+    page = f"<body><div>{links}</div><div><h1>Headline</h1><p>Lead.</p>{body}</div><div>{links}</div>"
+    assert html_text.main_text(page) == f"Headline\nLead.\n{text.strip()}\n{text.strip()}"
+    short = f"<body><div><div><p>A short article, of two</p><p>paragraphs only.</p></div><div>{links}{links}</div></div>"
+    assert html_text.main_text(short) == "A short article, of two\nparagraphs only."
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(token_files.default_tokenizer())
