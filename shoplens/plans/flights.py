@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,6 +274,45 @@ def flight_history(spark: SparkSession, path: str) -> DataFrame:
                        "departureAirportCandidatesCount", "arrivalAirportCandidatesCount", "direction")
 
 
+def aircraft_turnarounds(records: DataFrame) -> DataFrame:
+    """Per landing, when the aircraft next took off from that airport, and its seconds on the ground.
+
+    A take-off belongs to the latest landing before it or in the same second; a landing that the
+    next one follows without a take-off has NULL. Repeated records count once. An aircraft has
+    few landings at an airport, so a task orders them all.
+    """
+    landed = F.col("direction") == ARRIVAL
+    events = (records.where(landed | (F.col("direction") == DEPARTURE))
+              .select("icao24", F.when(landed, F.col("estArrivalAirport")).otherwise(F.col("estDepartureAirport")).alias("airport"),
+                      F.when(landed, F.col("lastSeen")).otherwise(F.col("firstSeen")).alias("at"), landed.alias("landed"))
+              .where("airport IS NOT NULL").groupBy("icao24", "airport", "at")
+              .agg(F.bool_or("landed").alias("landed"), F.bool_or(~F.col("landed")).alias("left")))
+    following = F.lead(F.struct("at", "landed")).over(Window.partitionBy("icao24", "airport").orderBy("at"))
+    left_at = F.when(F.col("left"), F.col("at")).when(~F.col("next.landed"), F.col("next.at"))
+    return events.withColumn("next", following).where("landed").select(
+        "icao24", "airport", F.timestamp_seconds("at").alias("landed_at"), F.timestamp_seconds(left_at).alias("left_at"),
+        (left_at - F.col("at")).alias("ground_seconds"))
+
+
+def run_aircraft_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    return aircraft_turnarounds(read_table(spark, root, "flight_records"))
+
+
+AIRCRAFT_TURNAROUNDS_SQL = """
+WITH landings AS (
+  SELECT DISTINCT icao24, estArrivalAirport AS airport, lastSeen AS landed FROM flight_records
+  WHERE direction = 'arrival' AND estArrivalAirport IS NOT NULL
+), departures AS (
+  SELECT t.icao24, l.airport, l.landed, MIN(t.firstSeen) AS departed
+  FROM flight_records t ASOF JOIN landings l
+    ON t.icao24 = l.icao24 AND t.estDepartureAirport = l.airport AND t.firstSeen >= l.landed
+  WHERE t.direction = 'departure' GROUP BY ALL
+)
+SELECT icao24, airport, to_timestamp(landed) AS landed_at, to_timestamp(departed) AS left_at,
+       departed - landed AS ground_seconds
+FROM landings LEFT JOIN departures USING (icao24, airport, landed)
+"""
+
 AIRPORT_CLEANING_SQL = """
 SELECT _c0 AS ID, _c1 AS Airport_Name, _c2 AS City, _c3 AS Country, _c4 AS IATA_Code,
        _c5 AS Airport_Code, _c6 AS Latitude, _c7 AS Longitude, _c8 AS Altitude

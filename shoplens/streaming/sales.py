@@ -46,11 +46,13 @@ METRICS_SCHEMA = ("window_start timestamp, window_end timestamp, category string
                   "avg_price double, total_quantity long, num_transactions long")
 
 
-def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offset"),
+                       readable: str | None = None) -> DataFrame:
     """Decode the UTF-8 JSON value into the nine typed fields plus ``event_timestamp``.
 
     A value that is not one JSON object gives NULL in every field; a field that is
     missing, null or of the wrong JSON type is NULL on its own. Other fields are ignored.
+    ``readable`` names an optional last column that tells whether the value was an object.
     """
     text, checksum = F.col("value").cast("string"), F.crc32("value")
     # The value is read as the first item of an array whose second one is its checksum, so
@@ -67,7 +69,8 @@ def parse_transactions(raw: DataFrame, keep: Sequence[str] = ("partition", "offs
         return value.alias(f.name)
 
     return rows.select(*keep, *[field(f) for f in TRANSACTION_SCHEMA.fields],
-                       F.timestamp_seconds("__t.timestamp").alias("event_timestamp"))
+                       F.timestamp_seconds("__t.timestamp").alias("event_timestamp"),
+                       *([F.col("__t").isNotNull().alias(readable)] if readable else []))
 
 
 def with_lateness(parsed: DataFrame, delay: str = "1 minute") -> DataFrame:

@@ -20,6 +20,7 @@ CASES = [
     (FL.run_airport_cleaning, FL.AIRPORT_CLEANING_SQL),
     (FL.run_flight_record_cleaning, FL.FLIGHT_RECORD_CLEANING_SQL),
     (FL.run_flight_airport_enrichment, FL.FLIGHT_AIRPORT_ENRICHMENT_SQL),
+    (FL.run_aircraft_turnarounds, FL.AIRCRAFT_TURNAROUNDS_SQL),
     (FL.run_flight_counts, FL.FLIGHT_COUNTS_SQL),
     (FL.run_flight_country_counts, FL.FLIGHT_COUNTRY_COUNTS_SQL),
     (cleaning.run_address_cleaning, cleaning.ADDRESS_CLEANING_SQL),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from shoplens.plans.web import (
-    facts, growth, pages, products, seasonality, validation,
+    carts, facts, growth, pages, products, seasonality, validation,
 )
 from tests.oracle import assert_same
 
 CASES = [
+    (carts.run_abandoned_carts, carts.ABANDONED_CARTS_SQL),
     (facts.run_session_conversion_facts, facts.SESSION_CONVERSION_FACTS_SQL),
     (facts.run_session_page_facts, facts.SESSION_PAGE_FACTS_SQL),
     (pages.run_top_pages, pages.TOP_PAGES_SQL),
