@@ -113,6 +113,38 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert decontamination.contaminated_spans(no_docs, benchmark).count() == 0
 
 
+def longest_overlap(item, text, min_words, min_match):
+    """Length and matches of the longest overlap at any alignment, by trying every stretch."""
+    best = (0, 0)
+    for shift in range(-len(item) + 1, len(text)):
+        pairs = [item[i] == text[i + shift] for i in range(len(item)) if 0 <= i + shift < len(text)]
+        if sum(pairs) < min_match * min(min_words, len(item)):
+            continue
+        for a in range(len(pairs)):
+            for b in range(a + 1, len(pairs) + 1):
+                if sum(pairs[a:b]) >= min_match * (b - a) - 1e-9:
+                    best = max(best, (b - a, sum(pairs[a:b])))
+    return best if best[0] >= min(min_words, len(item)) else None
+
+
+def test_benchmark_overlaps_equal_brute_force():
+    rng = random.Random(12)
+    items = [words(rng, n).split() for n in (4, 9, 13, 20, 35, 60)]
+    index = decontamination.SeedIndex.of(range(len(items)), [decontamination.word_hashes(" ".join(i)) for i in items])
+    found = 0
+    for _ in range(60):
+        text = words(rng, 30).split()
+        for item in rng.sample(items, 2):
+            start = rng.randrange(max(1, len(item) - 12))
+            part = [w if rng.random() > 0.08 else "other" for w in item[start:start + rng.randint(8, 60)]]
+            text += part + words(rng, 5).split()
+        expected = {i: longest_overlap(item, text, 13, 0.8) for i, item in enumerate(items)}
+        expected = {i: e for i, e in expected.items() if e}
+        assert {i: (n, same) for i, _, n, same in index.overlaps(" ".join(text), 13, 0.8)} == expected
+        found += len(expected)
+    assert found > 40
+
+
 def test_repeated_passages_with_edits(spark, odd_docs, no_docs):
     rng = random.Random(4)
     passage = words(rng, 80).split()

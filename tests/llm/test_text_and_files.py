@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import io
 import os
 import random
@@ -114,6 +116,20 @@ def test_archives_round_trip(spark):
                    7: (300_000, "response", None)}
 
 
+def test_payload_digests_and_odd_pages(spark):
+    texts = ["<p>é\n", "", None, "long " * 60_000, "<p>é\n"]
+    pages = spark.createDataFrame([(i, "u", t, "x") for i, t in enumerate(texts)],
+                                  "page_id long, url string, html string, payload_digest string")
+
+    def read(rows):
+        archives = warc_archives.write_archives(rows, fresh_path(spark, "warc-test"))
+        return warc_archives.read_records(warc_archives.archive_index(archives)).collect()
+
+    assert {r.page_id: r.payload_digest for r in read(pages)} == {
+        i: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode() for i, t in enumerate(texts)}
+    assert read(pages.limit(0)) == []
+
+
 def test_zip64_directory(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 50)  # writes 64-bit records for small files
     buffer = io.BytesIO()
