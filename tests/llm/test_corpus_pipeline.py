@@ -38,10 +38,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, monkeypatch):
     assert set(ids["source_mixing"]) <= {*range(41)} and len(ids["source_mixing"]) >= 35
     assert all(df.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
                for name, df in kept.items() if name != "token_files")
-    # Each document of the mix is in the files, one after the other.
+    # Each text of the mix, which can be cut where a source meets its budget, is in the files.
     plain = Tokenizer.from_file(token_files.default_tokenizer())
-    size = {i: len(plain.encode(texts[i], add_special_tokens=False).ids) + 1 for i in set(ids["source_mixing"])}
+    mixed = [(r.doc_id, len(plain.encode(r.text, add_special_tokens=False).ids) + 1)
+             for r in kept["source_mixing"].select("doc_id", "text").collect()]
     places = sorted((r.start, r.n_tokens, r.doc_id) for r in result)
-    assert sorted(r[2] for r in places) == ids["source_mixing"]
-    assert all(n == size[i] for _, n, i in places)
+    assert sorted((i, n) for _, n, i in places) == sorted(mixed)
     assert [p[0] for p in places] == [sum(p[1] for p in places[:k]) for k in range(len(places))]
