@@ -156,7 +156,7 @@ def test_repeated_passages_with_edits(spark, odd_docs, no_docs):
     row = next(r for r in found if r.doc_id == 1)
     assert (row.start, row.words, row.other_start) == (9, 81, 100) and row.matched >= 77
     got = {(r.doc_id, r.other_id) for r in passages.repeated_passages(odd_docs).collect()}
-    assert got == {(5, 6), (5, 7), (6, 5), (6, 7), (7, 5)}  # each version once, and its last copy
+    assert got == {(5, 6), (5, 7), (6, 5), (7, 5)}  # every copy with the first one, both ways
     assert passages.repeated_passages(no_docs).count() == 0
 
 
