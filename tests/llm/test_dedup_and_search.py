@@ -178,6 +178,37 @@ def test_passages_with_a_fifth_replaced_or_parts_in_other_documents(spark):
     assert {(r.doc_id, r.other_id) for r in found.collect()} == expected
 
 
+def test_passages_whose_words_are_all_common_are_found(spark):
+    """Two documents hold 60 words of which every seed is in many others, which hold 36 of them."""
+    rng = random.Random(12)
+    passage = words(rng, 60).split()
+    docs = [" ".join([words(rng, 50), *part, words(rng, 50)])
+            for part in [passage[:36], passage[24:]] * 12 + [passage] * 2 + [passage[:36], passage[24:]] * 12]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    assert {(r.doc_id, r.other_id) for r in found.collect()} == {(24, 25), (25, 24)}
+
+
+def test_every_copy_of_a_common_passage_is_found_with_its_edits(spark):
+    rng = random.Random(13)
+    passage, docs = words(rng, 70).split(), []
+    for i in range(40):
+        at = rng.randrange(20, 50)
+        edited = passage[:at] + [f"new{i}"] * (i % 3) + passage[at + i % 2:]
+        docs.append(" ".join([words(rng, 30), *edited, words(rng, 30)]))
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(40))
+    assert len({(r.doc_id, r.other_id) for r in found}) < 40 * 39 / 2  # not all pairs
+
+
+def test_places_without_a_partner_in_their_slice_are_compared_with_all_others(spark):
+    rng = np.random.default_rng(14)
+    around = rng.integers(1, 256, (9, 90), np.uint8)
+    around[8, :60] = around[0, :60]
+    rows = [(5, i // 3, 3, i, 100 + i, around[i].tobytes()) for i in range(9)]
+    found = passages.common_matches(spark.createDataFrame(rows, passages.PLACE), 50, 0.8, 2)
+    assert {tuple(r) for r in found.collect()} == {(0, 100, 8, 108), (8, 108, 0, 100)}
+
+
 def test_separate_passages_of_one_pair_are_all_found(spark):
     rng = random.Random(8)
     first, second = words(rng, 60), words(rng, 60)
