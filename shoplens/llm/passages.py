@@ -19,7 +19,10 @@ SEED_WORDS = len(MASK)
 #: Places of a seed up to which all of them are paired. More are first compared by the words around them.
 RARE = 8
 #: Places of one seed that are compared in one task; those without a partner there go on to all others.
-SLICE = 1 << 12
+SLICE = 1 << 17
+#: In groups over ``MANY`` places, those still without a partner after ``ROUNDS`` comparisons look
+#: for one by the runs of words beside the seed, unless over ``MANY`` places share those too.
+MANY, ROUNDS = 128, 8
 #: Words of an alignment of which the first and the last match are kept.
 STEP = 32
 #: Blocks whose seeds are packed at a time, and characters of text per task that compares seeds.
@@ -253,9 +256,13 @@ def partners(rows: pd.DataFrame, min_words: int, min_match: float) -> np.ndarray
     starts, sizes = np.unique(group[order], return_index=True, return_counts=True)[1:]
     number = np.repeat(np.arange(len(starts)), sizes)
     for shifts in (False, True):
-        open_ = chosen[order] < 0
+        open_, rounds = chosen[order] < 0, 0
         while open_.any():
-            _choose(around, chosen, order, open_, number, starts, sizes, shifts)
+            if rounds == ROUNDS:
+                _choose_by_runs(around, chosen, order, open_, number, sizes, shifts)
+            else:
+                _choose(around, chosen, order, open_, number, starts, sizes, shifts)
+            rounds += 1
     return chosen
 
 
@@ -276,6 +283,38 @@ def _choose(around: Surroundings, chosen: np.ndarray, order: np.ndarray, open_:
     open_[own] = open_[other] = False
 
 
+def _choose_by_runs(around: Surroundings, chosen: np.ndarray, order: np.ndarray, open_: np.ndarray,
+                    number: np.ndarray, sizes: np.ndarray, shifts: bool) -> None:
+    """Compare open places of large groups with those that share a run that few places have.
+
+    Places in one passage share at least ``needed`` runs. A place with fewer common ones than
+    that has thus been compared with all that can be in its passage, and is done.
+    """
+    member = np.flatnonzero(sizes[number] > MANY)
+    common, pairs = np.zeros(len(order), np.int64), [np.zeros(0, np.int64)]
+    for runs in around.runs[order[member]].T:
+        known = member[runs > 0]
+        key = number[known] << 24 | runs[runs > 0]
+        by_key = np.argsort(key)
+        known, key = known[by_key], key[by_key]
+        values, starts, n = np.unique(key, return_index=True, return_counts=True)
+        which = np.searchsorted(values, key)
+        common[known] += n[which] > MANY
+        own = np.flatnonzero(open_[known] & (n[which] <= MANY) & (n[which] > 1))
+        count = n[which[own]]
+        other = np.arange(count.sum()) + np.repeat(starts[which[own]] - np.cumsum(count) + count, count)
+        pairs.append(known[np.repeat(own, count)] * len(order) + known[other])
+    done = open_ & (sizes[number] > MANY) & (common < around.needed)
+    # Some of the runs that a pair must share can be common ones, the others are counted here.
+    pair, count = np.unique(np.concatenate(pairs), return_counts=True)
+    own, other = np.divmod(pair, len(order))
+    near = done[own] & (count >= around.needed - common[own])
+    own, other = own[near], other[near]
+    alike = around.alike(order[own], order[other], shifts)
+    chosen[order[own[alike]]] = order[other[alike]]
+    open_[done] = False
+
+
 def common_matches(places: DataFrame, min_words: int, min_match: float, tasks: int) -> DataFrame:
     """A partner for every place of a common seed whose passage is in another text, as ``MATCH``.
 
@@ -293,10 +332,9 @@ def common_matches(places: DataFrame, min_words: int, min_match: float, tasks: i
 
     def across(alone: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
         rows = pd.concat([alone, places], ignore_index=True)
-        around, n = Surroundings(rows, min_words, min_match), len(places)
-        alike = [around.alike(np.full(n, place), np.arange(n) + len(alone)) for place in range(len(alone))]
-        own = np.flatnonzero([found.any() for found in alike])
-        other = np.array([alike[place].argmax() for place in own], np.int64) + len(alone)
+        chosen = partners(rows.assign(seed=0, slice=0), min_words, min_match)
+        own = np.flatnonzero(chosen[:len(alone)] >= 0)
+        other = chosen[own]
         return pd.DataFrame({"text_id": rows.text_id.to_numpy()[own], "at": rows["at"].to_numpy()[own],
                              "other_id": rows.text_id.to_numpy()[other], "other_at": rows["at"].to_numpy()[other]})
 

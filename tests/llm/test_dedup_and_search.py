@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -200,6 +201,19 @@ def test_every_copy_of_a_common_passage_is_found_with_its_edits(spark):
     assert len({(r.doc_id, r.other_id) for r in found}) < 40 * 39 / 2  # not all pairs
 
 
+def test_partners_among_many_places_of_a_common_line():
+    """1,000 texts share a line of 13 words; two of them share the words around it too, a fifth of those replaced."""
+    rng = np.random.default_rng(15)
+    around = rng.integers(1, 256, (1000, 90), np.uint8)
+    around[:, 40:53] = np.arange(13) + 1
+    around[700, 35:90] = around[300, 35:90]
+    around[700, rng.choice(np.arange(54, 89), 10, replace=False)] = 0
+    rows = pd.DataFrame([(5, 0, 1, i, 7, row.tobytes()) for i, row in enumerate(around)],
+                        columns=["seed", "slice", "slices", "text_id", "at", "around"])
+    chosen = passages.partners(rows, 50, 0.8)
+    assert dict(enumerate(chosen[chosen >= 0])) == {0: 700, 1: 300} and chosen[300] == 700
+
+
 def test_places_without_a_partner_in_their_slice_are_compared_with_all_others(spark):
     rng = np.random.default_rng(14)
     around = rng.integers(1, 256, (9, 90), np.uint8)
