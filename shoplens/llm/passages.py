@@ -163,15 +163,19 @@ def surroundings(places: DataFrame, blocks: DataFrame, side: int) -> DataFrame:
 
 def holds_passage(same: np.ndarray, min_words: int, min_match: float) -> np.ndarray:
     """Rows of ``same`` with a stretch of ``min_words`` or more, ``min_match`` of them and both ends true."""
-    if same.shape[1] < min_words:
-        return np.zeros(len(same), bool)
+    found = np.zeros(len(same), bool)
+    enough = np.flatnonzero(np.count_nonzero(same, axis=1) >= min_match * min_words - 1e-3)
+    if same.shape[1] < min_words or not len(enough):
+        return found
+    same = same[enough]
     ahead = np.zeros((len(same), same.shape[1] + 1), np.float32)
     np.cumsum(same, axis=1, dtype=np.float32, out=ahead[:, 1:])
     ahead -= np.arange(same.shape[1] + 1, dtype=np.float32) * np.float32(min_match)
     ends = np.where(same, ahead[:, 1:], -np.inf)[:, min_words - 1:]
     best = np.maximum.accumulate(ends[:, ::-1], axis=1)[:, ::-1]
     starts = slice(0, same.shape[1] - min_words + 1)
-    return (same[:, starts] & (best >= ahead[:, starts] - 1e-3)).any(axis=1)
+    found[enough] = (same[:, starts] & (best >= ahead[:, starts] - 1e-3)).any(axis=1)
+    return found
 
 
 def shifted(own: np.ndarray, others: np.ndarray, same: np.ndarray) -> np.ndarray:
