@@ -451,7 +451,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_match: float = 0
 
     A passage that few documents hold is reported for all pairs of them. One that many hold is
     reported between each of them and at least one other, so that results grow with the copies
-    and not with their pairs. Equal texts are merged first and linked to the smallest of their
+    and not with their pairs; there, one insertion or omission of up to 4 words is followed on
+    either side of a seed, so copies with more of them can be missed. Equal texts are merged first and linked to the smallest of their
     ids. The seed matches of two texts are chained, the words around each chain are aligned,
     and all separate passages in them are returned. No 50 words of which a fifth are replaced
     are without a common seed; passages under 50 words or with a lower ``min_match`` can be.
