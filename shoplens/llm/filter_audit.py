@@ -26,7 +26,13 @@ UPPER, SYMBOL = bytes(range(65, 91)), re.compile(rb"[#$%&*|]")
 TEXTS_PER_ENTRY = 50_000
 #: Stands for a NULL ``doc_id``; it comes after all others.
 NO_ID = np.iinfo(np.int64).max
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Every partition of the state is a database of its own. They hold little each, so none sets
+#: disk space aside in advance, which would take several MB per partition and micro-batch.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 TEXT, COUNTER = ["h1", "h2"], ["part", "mask"]
 
 
@@ -141,7 +147,7 @@ def count_masks(spark: SparkSession, path: str, labels: DataFrame, checkpoint: s
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(f"{checkpoint}/counters"))
 
-    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+    with settings(spark, STATE_STORE):
         query = (changes.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/stream")
                  .trigger(availableNow=True).foreachBatch(save).start())
     query.awaitTermination()

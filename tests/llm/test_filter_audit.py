@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 import tempfile
+import time
 from itertools import permutations
+from pathlib import Path
 
 from shoplens.llm import filter_audit
 from tests.llm.conftest import SCHEMA, words
@@ -80,3 +82,12 @@ def test_odd_rows(spark, odd_rows, no_docs):
     got = run(spark, [spark.createDataFrame(rows, SCHEMA)], labels)[-1]
     assert got == audited([r[:3] for r in rows], labels[:2])
     assert run(spark, [no_docs], labels)[-1] == []
+
+
+def test_small_state_takes_little_disk(spark, odd_rows):
+    began = time.time()
+    run(spark, [spark.createDataFrame(odd_rows, SCHEMA)], [(1, 1, 1)])
+    local = Path(spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+    logs = [f.stat() for f in local.glob("spark-*/**/MANIFEST-*")]
+    taken = [s.st_blocks * 512 for s in logs if s.st_mtime >= began - 1]
+    assert taken and max(taken) < 100_000
