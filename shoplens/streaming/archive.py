@@ -18,6 +18,8 @@ COLUMNS = [*MESSAGE, "status", *FIELDS, "event_timestamp"]
 SCHEMA = ", ".join(["key binary", "value binary", "status string",
                     *[f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA.fields],
                     "event_timestamp timestamp"])
+#: Messages in one merged file, about. They are wide, and each file is written by one task.
+ROWS_PER_FILE = 500_000
 STORED, INCOMPLETE, UNREADABLE = "stored", "incomplete", "unreadable"
 
 
@@ -40,13 +42,17 @@ class SalesArchive:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch of messages with their status; a batch that is sent again adds nothing."""
         usable = F.col("status") == STORED
-        self.sales.write(batch.where(usable), batch_id)
-        self.quarantine.write(batch.where(~usable), batch_id)
+        batch = batch.persist()  # the status needs the whole message, so decode it once for both tables
+        try:
+            self.sales.write(batch.where(usable), batch_id)
+            self.quarantine.write(batch.where(~usable), batch_id)
+        finally:
+            batch.unpersist()
 
     def merge(self, spark: SparkSession) -> None:
         """Drop the repeats from storage and bring the rows of many batches together."""
-        self.sales.merge(spark)
-        self.quarantine.merge(spark)
+        self.sales.merge(spark, ROWS_PER_FILE)
+        self.quarantine.merge(spark, ROWS_PER_FILE)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every different message once, from both tables."""

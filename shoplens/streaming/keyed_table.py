@@ -57,26 +57,36 @@ class KeyedTable:
 
     def files(self, spark: SparkSession) -> int:
         """The number of data files that a reader opens now."""
-        return len(self._rows(spark).inputFiles())
+        return len(self._rows(spark, self._folders(spark)).inputFiles())
 
     def _store(self, rows: DataFrame, generation: int, part: int) -> None:
         (rows.withColumn("part", F.lit(part)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(f"{self.path}/generation={generation}"))
 
     def _latest(self, spark: SparkSession) -> DataFrame:
-        rows = self._rows(spark)
+        folders = self._folders(spark)
+        rows = self._rows(spark, folders)
+        if folders and folders[0].endswith(f"/part={MERGED}"):
+            return rows
         values = [c for c in rows.columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "__batch").alias("__row"))
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        parts = {g: folder_names(spark, f"{self.path}/generation={g}") for g in self._generations(spark)}
-        merged = max((g for g, names in parts.items() if f"part={MERGED}" in names), default=0)
-        current = [f"{self.path}/generation={g}" for g, names in parts.items()
-                   if g >= merged and any(name.startswith("part=") for name in names)]
-        if not current and self.schema:
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders and self.schema:
             return spark.createDataFrame([], f"{self.schema}, __batch long")
-        return spark.read.option("basePath", self.path).parquet(*current).drop("generation", "part")
+        return spark.read.option("basePath", self.path).parquet(*folders).drop("generation", "part")
+
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """The folders of the current generations, or only that of merged rows if no batch came
+        after them; it has each key once."""
+        parts = {g: [name for name in folder_names(spark, f"{self.path}/generation={g}") if name.startswith("part=")]
+                 for g in self._generations(spark)}
+        merged = max((g for g, names in parts.items() if f"part={MERGED}" in names), default=0)
+        current = {f"{self.path}/generation={g}": names for g, names in parts.items() if g >= merged and names}
+        if list(current.values()) == [[f"part={MERGED}"]]:
+            return [f"{folder}/part={MERGED}" for folder in current]
+        return list(current)
 
     def _generations(self, spark: SparkSession) -> list[int]:
         return sorted(int(n.partition("=")[2]) for n in folder_names(spark, self.path) if n.startswith("generation="))

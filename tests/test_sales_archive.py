@@ -6,7 +6,7 @@ import json
 import tempfile
 
 from shoplens.sources.messages import MESSAGE_SCHEMA, publish_messages, read_message_stream
-from shoplens.streaming.archive import COLUMNS, SalesArchive, archive_sales
+from shoplens.streaming.archive import COLUMNS, SalesArchive, archive_sales, with_status
 
 # A made-up sale.
 SALE = {"transaction_id": 1, "timestamp": 60, "user_id": 2, "product_id": 3, "category": "home", "price": 9.5,
@@ -40,3 +40,27 @@ def test_each_message_is_kept_once(spark):
     assert kept() == expected and archive.sales.read(spark).count() == 3
     archive.merge(spark)
     assert kept() == expected
+
+
+def test_each_message_is_decoded_once(spark):
+    archive, decoded = SalesArchive(tempfile.mkdtemp(prefix="archive-")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            decoded.add(len(rows))
+            yield rows
+
+    messages = with_status(sent(spark, (b"1", SALE), (b"2", SALE), (b"3", b"{}")))
+    archive.write(messages.mapInPandas(counted, messages.schema), 0)
+    assert decoded.value == 3
+    assert archive.sales.read(spark).count() == 2 and archive.quarantine.read(spark).count() == 1
+
+
+def test_messages_sent_again_after_a_merge_are_kept_once(spark):
+    archive = SalesArchive(tempfile.mkdtemp(prefix="archive-"))
+    first, second = (with_status(sent(spark, *m)) for m in ([(b"1", SALE), (b"1", SALE)], [(b"1", SALE), (b"2", SALE)]))
+    archive.write(first, 0)
+    archive.merge(spark)
+    assert archive.read(spark).count() == 1
+    archive.write(second, 1)
+    assert archive.read(spark).count() == 2
